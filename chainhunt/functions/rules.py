@@ -161,3 +161,13 @@ def minus_one_microsecond(ts: str | Column) -> Column:
 def first_two_joined(sorted_values: Column) -> Column:
     """The first two entries of a sorted array joined by a comma ('' if empty)."""
     return F.concat_ws(",", F.slice(sorted_values, 1, 2))
+
+
+def utc_day(ts: str | Column) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_start(ts: str | Column) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_c(ts)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))

@@ -224,7 +224,7 @@ def host_day_risk(
     hits = hits_of(evidence_stream(web, files, process, network, ioc_hashes)).where(F.col("hostname").isNotNull())
     hits = attribute(hits, intel)
     kind = F.col("kind")
-    g = hits.groupBy(F.to_date("timestamp").alias("day"), "hostname").agg(
+    g = hits.groupBy(rules.utc_day("timestamp").alias("day"), "hostname").agg(
         F.bool_or((kind == "exploit") & rules.is_known_actor()).alias("known"),
         F.bool_or(kind == "exploit").alias("exploit"),
         F.bool_or(kind == "webshell").alias("webshell"),

@@ -100,8 +100,13 @@ def _count_kind(kind: str) -> Column:
     return F.count_if(F.col("kind") == kind)
 
 
-def correlate(hits: DataFrame, intel: DataFrame, ioc_hashes: DataFrame, now: Column | None, duration: str) -> DataFrame:
-    """Aggregate tagged hits per window and host into scored chains (one shuffle)."""
+def correlate(
+    hits: DataFrame, intel: DataFrame, ioc_hashes: DataFrame, now: Column | None, duration: str, keep_window: bool = False
+) -> DataFrame:
+    """Aggregate tagged hits per window and host into scored chains (one shuffle).
+
+    ``keep_window`` adds the window struct, for jobs that aggregate the chains again.
+    """
     attributed = attribute(hits, intel)
     named = iocs.with_hash_names(attributed, ioc_hashes, "hash", "_hash_name")
     path, hash_, name = F.col("path"), F.col("hash"), F.col("_hash_name")
@@ -133,6 +138,7 @@ def correlate(hits: DataFrame, intel: DataFrame, ioc_hashes: DataFrame, now: Col
     known = F.col("known_actor").isNotNull()
     webshells = F.array_sort(F.array_union(F.array_union(F.col("ws1"), F.col("ws2")), F.col("ws3")))
     return g.select(
+        *(["window"] if keep_window else []),
         F.col("window.end").alias("window_time"),
         "hostname",
         F.coalesce(F.col("known_actor"), F.lit(rules.UNKNOWN_ACTOR)).alias("threat_actor"),

@@ -25,11 +25,14 @@ MINUTE = "1 minute"
 def keep_hits(df: DataFrame, hit: Column, watermark: str | None = None, ts: str = "timestamp") -> DataFrame:
     """Keep rows where ``hit`` holds and the event time is set.
 
-    On a stream the watermark is declared before the filter, and the predicate
-    names the event-time column so Catalyst cannot push it below the watermark.
+    On a stream the watermark (if given) is declared first, and the predicate
+    names the event-time column so Catalyst cannot push it below the
+    watermark: benign rows keep advancing event time and windows close
+    without waiting for the next hit.
     """
     if watermark is not None:
         df = df.withWatermark(ts, watermark)
+    if df.isStreaming:
         return df.where(F.coalesce(hit, F.lit(False)) | F.col(ts).isNull()).where(F.col(ts).isNotNull())
     return df.where(F.coalesce(hit, F.lit(False)) & F.col(ts).isNotNull())
 
