@@ -79,7 +79,8 @@ def _decode_token(token: Column) -> Column:
     need = (F.lit(4) - n % 4) % 4
     padded = F.concat(body, F.repeat(F.lit("="), need))
     raw = F.try_to_binary(padded, F.lit("base64"))
-    text = F.regexp_replace(F.decode(raw, "UTF-8"), "\ufffd", "")
+    # Bytes become text unchecked, invalid sequences turn into U+FFFD, which is removed.
+    text = F.regexp_replace(F.make_valid_utf8(raw.cast("string")), "\ufffd", "")
     return F.when((pads >= need) & (n % 4 != 1), text)
 
 
