@@ -46,23 +46,25 @@ def process_ancestry(process: DataFrame, worker: str = WEB_WORKER, max_depth: in
     """Launches with an ancestor named ``worker`` within ``max_depth`` generations,
     with the depth of the nearest one (1 for the parent).
 
-    The walk advances one generation per join and only for launches still
-    searching, so the frontier shrinks as chains end.
+    The walk runs downwards from the worker launches, one generation per
+    join, so the frontier only ever holds their descendants rather than every
+    launch. Each launch has one parent, so a walk can only loop back through
+    its own starting launch, which is where it stops. The resolved parent
+    table is checkpointed once, cutting its lineage for the repeated joins.
     """
-    nodes = resolve_parents(process)
-    step = nodes.select(F.col("_id").alias("_anc"), F.col("_parent").alias("_next"), (F.col("process_name") == worker).alias("_is_worker"))
-    frontier = nodes.where(F.col("_parent").isNotNull()).select("_id", F.col("_parent").alias("_anc"), F.lit(1).alias("depth"))
-    found = None
+    from chainhunt.session import checkpoint_root
+
+    checkpoint_root(process.sparkSession)
+    nodes = resolve_parents(process).checkpoint(eager=True)
+    links = nodes.where(F.col("_parent").isNotNull()).select(F.col("_parent").alias("_node"), F.col("_id").alias("_child"))
+    frontier = nodes.where(F.col("process_name") == worker).select(F.col("_id").alias("_origin"), F.col("_id").alias("_node"))
+    reached = None
     for depth in range(1, max_depth + 1):
-        hop = frontier.join(step, "_anc", "inner")
-        hits = hop.where(F.col("_is_worker")).select("_id", "depth")
-        found = hits if found is None else found.unionByName(hits)
-        if depth == max_depth:
-            break
-        frontier = hop.where(~F.coalesce(F.col("_is_worker"), F.lit(False)) & F.col("_next").isNotNull()).select(
-            "_id", F.col("_next").alias("_anc"), (F.col("depth") + 1).alias("depth")
-        )
-    nearest = found.groupBy("_id").agg(F.min("depth").alias("depth"))
+        step = frontier.join(links, "_node", "inner").where(F.col("_child") != F.col("_origin"))
+        level = step.select("_origin", F.col("_child").alias("_node"), F.lit(depth).alias("depth"))
+        reached = level if reached is None else reached.unionByName(level)
+        frontier = level.select("_origin", "_node")
+    nearest = reached.groupBy(F.col("_node").alias("_id")).agg(F.min("depth").alias("depth"))
     return nodes.join(nearest, "_id", "inner").select(
         "timestamp", "hostname", "process_id", "process_name", "command_line", F.col("depth").cast("int").alias("depth")
     )
