@@ -18,3 +18,8 @@ def reference_queries() -> dict[str, str]:
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
     return out
+
+
+# Queries whose reference SQL leaves a processing-time column NULL: compare
+# them without that column.
+PROCESSING_TIME_COLUMNS = {"instant_detections": "detection_time", "attack_chains": "detection_time"}

@@ -3,7 +3,7 @@
 import pytest
 
 from chainhunt.plans import batch, hunting, ingest
-from chainhunt.plans.reference_sql import reference_queries
+from chainhunt.plans.reference_sql import PROCESSING_TIME_COLUMNS, reference_queries
 from tests.compare import assert_same
 
 PLANS = {}
@@ -18,9 +18,11 @@ SQL = reference_queries()
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, small, name):
-    assert_same(PLANS[name](spark, small), SQL[name], small)
+    drop = tuple(filter(None, [PROCESSING_TIME_COLUMNS.get(name)]))
+    assert_same(PLANS[name](spark, small), SQL[name], small, drop=drop)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same(PLANS[name](spark, odd), SQL[name], odd)
+    drop = tuple(filter(None, [PROCESSING_TIME_COLUMNS.get(name)]))
+    assert_same(PLANS[name](spark, odd), SQL[name], odd, drop=drop)
