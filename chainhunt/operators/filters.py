@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainhunt import schemas
 from chainhunt.functions import rules
 from chainhunt.functions.lookup import bounded_broadcast, known_hashes
 
@@ -59,5 +58,3 @@ def filter_alertable(chains: DataFrame, min_score: int = rules.MIN_ALERT_SCORE)
     """Detection records whose score reaches the alert threshold."""
     return chains.where(F.col("risk_score") >= min_score)
 
-
-WEB_COLUMNS = schemas.column_names(schemas.WEB_LOGS)

@@ -25,12 +25,20 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: total rows, distinct rows and exact repeats."""
+    """Per table: total rows, distinct rows and exact repeats.
+
+    One aggregation per table: rows are grouped on all columns (copies merge
+    map-side), then the groups are counted and their sizes summed.
+    """
     parts = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("total_rows"))
-        distinct = dedup_rows(df).agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(total.crossJoin(distinct).select(F.lit(name).alias("table_name"), "total_rows", "distinct_rows"))
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        parts.append(
+            groups.agg(
+                F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
+                F.count(F.lit(1)).alias("distinct_rows"),
+            ).select(F.lit(name).alias("table_name"), "total_rows", "distinct_rows")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
