@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 WEB_WORKER = "w3wp.exe"
 MAX_DEPTH = 10
+# Time bucket (microseconds, one day) of the as-of parent lookup.
+BUCKET_MICROS = 86_400_000_000
 
 
 def resolve_parents(process: DataFrame) -> DataFrame:
@@ -35,9 +37,20 @@ def resolve_parents(process: DataFrame) -> DataFrame:
         F.col("_t").asc(), F.col("_role").asc(),
         F.col("process_name").desc_nulls_last(), F.col("command_line").desc_nulls_last(),
     ]
-    w = Window.partitionBy("hostname", "_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    merged = cand.unionByName(child).withColumn("_parent", F.last("_cand", ignorenulls=True).over(w))
-    links = merged.where(F.col("_role") == 1).select(F.col("_child").alias("_id"), "_parent")
+    # Resolve inside day buckets so a busy (host, id) pair is split across
+    # tasks, then carry each bucket's last candidate into the buckets after it.
+    merged = cand.unionByName(child).withColumn("_bucket", F.floor(F.col("_t") / F.lit(BUCKET_MICROS)))
+    part = ["hostname", "_key", "_bucket"]
+    running = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = merged.withColumn("_local", F.last("_cand", ignorenulls=True).over(running)).withColumn(
+        "_bucket_last", F.last("_cand", ignorenulls=True).over(whole)
+    )
+    summaries = local.select(*part, "_bucket_last").distinct()
+    carry_w = Window.partitionBy("hostname", "_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(carry_w)).select(*part, "_carry")
+    children = local.where(F.col("_role") == 1).join(carried, part, "left")
+    links = children.select(F.col("_child").alias("_id"), F.coalesce("_local", "_carry").alias("_parent"))
     links = links.where(F.col("_parent") != F.col("_id"))
     return rows.join(links, "_id", "left")
 

@@ -170,3 +170,21 @@ def test_correlation_equals_outer_join_of_detectors(spark, small):
     assert (m._merge == "both").all()
     for col, k in (("exploit_count", "e"), ("webshell_count", "w"), ("key_theft_count", "k"), ("c2_count", "c")):
         assert (m[col] == m[k]).all()
+
+
+def test_ancestry_across_days_and_self_parent(spark):
+    import datetime as dt
+
+    from chainhunt import schemas
+
+    d0 = dt.datetime(2026, 2, 9, 8, 0, tzinfo=dt.timezone.utc)
+    # Made-up launches: a worker on day one, a shell two days later, its child, a self-parented launch.
+    rows = [
+        (d0, "h", 100, "w3wp.exe", "p", "w3wp", 4, "svchost.exe", "u", "x"),
+        (d0 + dt.timedelta(days=2), "h", 200, "cmd.exe", "p", "cmd /c whoami", 100, "w3wp.exe", "u", "x"),
+        (d0 + dt.timedelta(days=2, minutes=1), "h", 300, "powershell.exe", "p", "ps", 200, "cmd.exe", "u", "x"),
+        (d0 + dt.timedelta(days=1), "h", 400, "w3wp.exe", "p", "w3wp", 400, "w3wp.exe", "u", "x"),
+        (d0 + dt.timedelta(days=1), "other", 500, "cmd.exe", "p", "cmd", 100, "w3wp.exe", "u", "x"),
+    ]
+    got = {(r.process_id, r.depth) for r in process_ancestry(spark.createDataFrame(rows, schemas.PROCESS_EVENTS)).collect()}
+    assert got == {(200, 1), (300, 2)}
