@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from chainhunt.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back, so later steps neither repeat its work nor depend on lost executors.
+
+    The Parquet files go to a new folder under ``spark.checkpoint.dir``. They stay
+    there, because the returned table is read lazily; clear that folder between jobs.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
