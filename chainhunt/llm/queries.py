@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.llm import mixing, pieces, secret_scan
+from chainhunt.llm import mixing, pieces, pseudonyms, secret_scan
 from chainhunt.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -45,3 +45,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
                         F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
                         F.size(of("entropy")).cast("long").alias("n_entropy"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
+    """Every document with its personal data replaced, and how much of each kind there was."""
+    out = pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda p: p["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return out.select("doc_id", "text", *[count(kind) for kind in pseudonyms.PATTERNS], "lang", "source")
