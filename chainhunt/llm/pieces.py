@@ -117,13 +117,14 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
     """
     kept = docs.drop(ids, *[decoded] * bool(decoded))
     schema = T.StructType([*kept.schema, T.StructField(ids, T.BinaryType())] + [T.StructField(decoded, T.StringType())] * bool(decoded))
+    column = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(model)
         head, tail = ([table.model.bos_id()], [table.model.eos_id()]) if begin_end else ([], [])
         head, tail = np.array(head, "<u4"), np.array(tail, "<u4")
         for batch in batches:
-            texts = batch.column(kept.columns.index(text))
+            texts = batch.column(column)
             for at, to in _parts(texts):
                 found, first = table.encode(texts.slice(at, to - at))
                 each = [np.concatenate([head, found[a:b], tail]) for a, b in zip(first[:-1], first[1:])]
@@ -139,13 +140,14 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "piece_ids", decoded: s
     """Add the text that the model's decoder makes of packed ids; null ids give an empty text."""
     kept = docs.drop(decoded)
     schema = T.StructType([*kept.schema, T.StructField(decoded, T.StringType())])
+    column = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
         decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            packed = batch.column(kept.columns.index(ids))
+            packed = batch.column(column)
             texts = [decoder.decode(np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.llm import mixing, pieces, pseudonyms, secret_scan
+from chainhunt.llm import mixing, pieces, pseudonyms, secret_scan, toxicity
 from chainhunt.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -55,3 +55,22 @@ def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "documen
         return F.size(F.filter("personal", lambda p: p["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return out.select("doc_id", "text", *[count(kind) for kind in pseudonyms.PATTERNS], "lang", "source")
+
+
+def fold(key: str, folds: int) -> Column:
+    """A fixed fold of each row: the CRC-32 of the key's digits, modulo the number of folds."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
+def toxicity_examples(docs: DataFrame, labels: DataFrame) -> toxicity.Examples:
+    """Index of the labelled documents outside fold 0 of 5, which is held out."""
+    known = labels.where((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return toxicity.fit_examples(docs, docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, with the words and examples that speak for it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    out = toxicity.score_toxicity(docs, toxicity_examples(docs, read_table(spark, folder, "labels")))
+    return out.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                      (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_words", "toxic_examples")

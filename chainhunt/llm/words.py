@@ -20,6 +20,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+# Without punctuation: ASCII letters and digits, and every byte of other scripts.
+_IS_PLAIN = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -74,10 +76,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
-def word_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, Words]]:
+def word_slices(texts: pa.Array | pa.ChunkedArray, punctuation: bool = True, stem: int | None = None) -> Iterator[tuple[int, int, Words]]:
     """Hash the words of ``texts`` a bounded number of bytes at a time.
 
-    Yields (first text, last text + 1, words). A null text has no words.
+    Yields (first text, last text + 1, words). A null text has no words. Without
+    ``punctuation``, words also end at ASCII signs. With ``stem``, only that many
+    first bytes of a word count for its hash.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -87,15 +91,15 @@ def word_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, W
     at = 0
     while at < len(raw):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        yield at, to, hash_words(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        yield at, to, hash_words(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], punctuation, stem)
         at = to
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def hash_words(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True, stem: int | None = None) -> Words:
     """Words of the texts that ``offsets`` cut out of ``data``."""
     data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = (_IS_WORD if punctuation else _IS_PLAIN)[data]
     starts_text = np.zeros(len(data) + 1, dtype=bool)
     starts_text[offsets] = True
     body = inside[1:-1]
@@ -104,7 +108,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     up, down = _Powers.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=total[1:])
-    hashes = mix64((total[end] - total[begin]) * down[begin])
+    last = end if stem is None else np.minimum(end, begin + stem)
+    hashes = mix64((total[last] - total[begin]) * down[begin])
     return Words(hashes, np.searchsorted(begin, offsets), begin, end, data)
 
 
@@ -129,3 +134,11 @@ def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     new[1:] = (rolled[1:] != rolled[:-1]) | (owner[1:] != owner[:-1])
     rolled, owner = rolled[new], owner[new]
     return rolled, np.searchsorted(owner, np.arange(len(n) + 1))
+
+
+def places(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` stand in the sorted ``table``, and which of them do."""
+    if not len(table):
+        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
