@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.llm import mixing, pieces, pseudonyms, secret_scan, toxicity
+from chainhunt.llm import jaccard, mixing, pieces, pseudonyms, secret_scan, toxicity
 from chainhunt.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -74,3 +74,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     out = toxicity.score_toxicity(docs, toxicity_examples(docs, read_table(spark, folder, "labels")))
     return out.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                       (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_words", "toxic_examples")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near-duplicates it belongs to."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"))

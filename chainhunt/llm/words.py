@@ -13,8 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Bytes hashed at once; a longer text is hashed alone.
+# Bytes and texts hashed at once; a longer text is hashed alone.
 SLICE_BYTES = 2_000_000
+SLICE_TEXTS = 1 << 14
+# Bits of a shingle's hash. The position of its text in a slice fills up the 64 bits,
+# so that one fast sort orders the shingles of all texts.
+SHINGLE_BITS = 50
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -90,7 +94,7 @@ def word_slices(texts: pa.Array | pa.ChunkedArray, punctuation: bool = True, ste
     data = np.frombuffer(raw.buffers()[2] or b"", dtype=np.uint8)
     at = 0
     while at < len(raw):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        to = min(at + SLICE_TEXTS, max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1))
         yield at, to, hash_words(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], punctuation, stem)
         at = to
 
@@ -114,26 +118,30 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True,
 
 
 def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``length``-word shingles of each text, as hashes sorted within the text.
+    """Distinct ``length``-word shingles of each text of a slice, as hashes sorted within the text.
 
     Returns (hashes, first), cut like ``Words``. A text with fewer words has one
     shingle, its whole word sequence; a text without words has none.
     """
-    n = words.counts()
-    padded = np.concatenate([words.hashes, np.zeros(length - 1, dtype=np.uint64)])
-    rolled = np.zeros(len(words.hashes), dtype=np.uint64)
+    n, size = words.counts(), len(words.hashes)
     owner = words.owner()
-    left = words.first[1:][owner] - np.arange(len(owner))  # words from here to the text's end
+    left = words.first[1:][owner] - np.arange(size)  # words from here to the text's end
+    padded = np.concatenate([words.hashes, np.zeros(length, dtype=np.uint64)])
+    rolled = np.zeros(size, dtype=np.uint64)
     for k in range(length):
-        rolled = mix64(rolled * np.uint64(_BASE) + np.where(left > k, padded[k:k + len(rolled)], np.uint64(k)))
-    keep = (left >= length) | ((n[owner] < length) & (left == n[owner]))
-    rolled, owner = rolled[keep], owner[keep]
-    order = np.lexsort((rolled, owner))
-    rolled, owner = rolled[order], owner[order]
-    new = np.ones(len(rolled), dtype=bool)
-    new[1:] = (rolled[1:] != rolled[:-1]) | (owner[1:] != owner[:-1])
-    rolled, owner = rolled[new], owner[new]
-    return rolled, np.searchsorted(owner, np.arange(len(n) + 1))
+        rolled = rolled * np.uint64(_BASE) + padded[k:k + size]
+    for i in np.flatnonzero((n > 0) & (n < length)):
+        at = words.first[i]
+        rolled[at] = n[i]
+        for h in words.hashes[at:words.first[i + 1]]:
+            rolled[at:at + 1] = rolled[at:at + 1] * np.uint64(_BASE) + h
+    keep = (left >= length) | ((left == n[owner]) & (n[owner] < length))
+    tagged = (owner[keep].astype(np.uint64) << np.uint64(SHINGLE_BITS)) | (mix64(rolled[keep]) >> np.uint64(64 - SHINGLE_BITS))
+    tagged.sort()
+    if len(tagged):
+        tagged = tagged[np.append(True, tagged[1:] != tagged[:-1])]
+    first = np.searchsorted(tagged, np.arange(len(n) + 1, dtype=np.uint64) << np.uint64(SHINGLE_BITS))
+    return tagged & np.uint64((1 << SHINGLE_BITS) - 1), first
 
 
 def places(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
