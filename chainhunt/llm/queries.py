@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.llm import jaccard, mixing, pieces, pseudonyms, secret_scan, toxicity
+from chainhunt.llm import exact_search, graph_search, jaccard, mixing, pieces, pseudonyms, secret_scan, toxicity
 from chainhunt.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -79,3 +79,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, found through graphs."""
+    vectors = read_table(spark, folder, "embeddings")
+    return graph_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest whole-number inner products of every fiftieth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return exact_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
