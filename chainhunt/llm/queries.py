@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.llm import exact_search, graph_search, jaccard, mixing, pieces, pseudonyms, secret_scan, toxicity
+from chainhunt.llm import exact_search, graph_search, jaccard, language_model, mixing, pieces, pseudonyms, secret_scan, toxicity
 from chainhunt.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -91,3 +91,11 @@ def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest whole-number inner products of every fiftieth embedding."""
     vectors = read_table(spark, folder, "embeddings")
     return exact_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of those outside fold 2 of 7."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    out = language_model.score_texts(docs, fold("doc_id", 7) != 2)
+    return out.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                      F.col("unigram_score").alias("base_score"), "score")
