@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.llm import exact_search, graph_search, jaccard, language_model, mixing, pieces, pseudonyms, secret_scan, toxicity
+from chainhunt.llm import exact_search, graph_search, jaccard, language_model, licenses, mixing, pieces, pseudonyms, secret_scan, toxicity
 from chainhunt.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -99,3 +99,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     out = language_model.score_texts(docs, fold("doc_id", 7) != 2)
     return out.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                       F.col("unigram_score").alias("base_score"), "score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "licenses", "license_sentences", "unknown_license", "source")
