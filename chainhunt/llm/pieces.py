@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 MARK = "▁"
 
 # Bytes of text cut into words at once, and distinct words that a task keeps.
-SLICE_BYTES = 16_000_000
-TABLE_WORDS = 1_000_000
+SLICE_BYTES = 8_000_000
+TABLE_WORDS = 600_000
 
 
 class WordTable:
