@@ -30,8 +30,7 @@ from chainhunt.llm.words import mix64, shingles, word_slices
 
 # Sizes of sets in one class of sizes differ by less than this factor.
 SIZE_STEP = 1.6
-# Groups that are the coordinates of a point, and points or nodes below a node of the tree.
-COORDINATES = 64
+# Points or nodes below a node of the tree.
 FANOUT = 16
 # Shingles compared in one task at a time; documents that meet in larger numbers are split.
 ROOM_SHINGLES = 2_000_000
@@ -86,6 +85,27 @@ def group_contents(hashes: np.ndarray, first: np.ndarray, level: np.ndarray, pla
     return holder[keep], name[keep]
 
 
+def coordinates(n: np.ndarray) -> np.ndarray:
+    """Number of coordinates for the counts of a set: a power of two that leaves 6 to 12 shingles for each."""
+    return 1 << np.clip(np.log2(np.maximum(n, 1) / 6).astype(np.int64), 3, 12)
+
+
+def count_points(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """The point of each set: how many of its shingles fall into each group, as packed 16-bit numbers."""
+    n = np.diff(first)
+    size = coordinates(n)
+    base = np.concatenate([[0], np.cumsum(size)])
+    slot = np.repeat(base[:-1], n) + (hashes & (np.repeat(size, n) - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(slot, minlength=base[-1]), 65535).astype("<u2")
+    return [counts[a:b].tobytes() for a, b in zip(base[:-1], base[1:])]
+
+
+def same_coordinates(points: list[bytes]) -> np.ndarray:
+    """Points as one matrix; those with more coordinates are folded to the fewest."""
+    width = min(map(len, points)) // 2
+    return np.stack([np.frombuffer(p, "<u2").reshape(-1, width).sum(axis=0, dtype=np.int32) for p in points])
+
+
 class CountTree:
     """R-tree over points of group counts, which are indexed in order of set size."""
 
@@ -112,6 +132,22 @@ class CountTree:
         return found[found > i]
 
 
+def with_partner(names: np.ndarray, sizes: np.ndarray, points: list[bytes], side: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the bound on counts leaves each set a possible partner (on the other side, if there are two)."""
+    order = np.lexsort((names, sizes))
+    side, split = side[order], side.min() != side.max()
+    tree = CountTree(same_coordinates([points[i] for i in order]), sizes[order])
+    kept = np.zeros(len(order), bool)
+    for i in range(len(order) - 1):
+        near = tree.reach(i, percent)
+        near = near[side[near] != side[i]] if split else near
+        if len(near):
+            kept[i] = kept[near] = True
+    out = np.empty(len(order), bool)
+    out[order] = kept
+    return out
+
+
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the smallest id of those it is linked with, directly or through others.
 
@@ -122,9 +158,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent
     order = np.lexsort((ids, sizes))
     ids, sizes, side, sets = ids[order], sizes[order], side[order], [sets[i] for i in order]
     flat = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    points = np.bincount(owner * COORDINATES + (flat % COORDINATES).astype(np.int64), minlength=len(sets) * COORDINATES)
-    tree = CountTree(points.reshape(-1, COORDINATES).astype(np.int32), sizes)
+    tree = CountTree(same_coordinates(count_points(flat, np.concatenate([[0], np.cumsum(sizes)]))), sizes)
     names, number = np.unique(flat, return_inverse=True)
     first, mark = np.cumsum(sizes) - sizes, np.zeros(len(names), bool)
     part, split = np.arange(len(sets)), side.min() != side.max()
@@ -192,19 +226,37 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
                 order = np.argsort(holder, kind="stable")
                 cuts = np.searchsorted(holder[order], np.arange(len(n) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(group[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(n)).cast(pa.int64()), pa.array(name), pa.array(n.astype(np.int64)), lists],
-                                                 ["key", "name", "n", "groups"])
+                inside = np.repeat(new, n)
+                points = np.full(len(n), None, object)
+                points[new] = count_points(hashes[inside], np.concatenate([[0], np.cumsum(n[new])]))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(n)).cast(pa.int64()), pa.array(name), pa.array(n.astype(np.int64)), lists,
+                                                  pa.array(points, pa.binary())], ["key", "name", "n", "groups", "point"])
 
-    sets = stored(docs.select(F.col(key).cast("long").alias("key"), text).mapInArrow(meet, "key long, name long, n long, groups array<bigint>"), "sets")
+    sets = stored(docs.select(F.col(key).cast("long").alias("key"), text).mapInArrow(meet, "key long, name long, n long, groups array<bigint>, point binary"), "sets")
     by_group = Window.partitionBy("grp")
     met = (sets.select("name", F.explode("groups").alias("grp")).withColumn("host", F.min("name").over(by_group))
            .where("host <> name").select("host", "name").distinct())
     met = stored(met, "met")
     first_of = sets.where("n > 0").groupBy("name").agg(F.min("key").alias("key"), F.first("n").alias("n"))
 
-    # The sets that met others, each taken from its first document.
+    # Everything that met the same host shares a room; a room with too many shingles is
+    # split into parts, and each pair of parts gets a room.
     some = met.select("name").union(met.select("host")).distinct()
-    chosen = stored(some.join(first_of, "name"), "chosen")
+    points = sets.where(F.col("point").isNotNull()).select("name", "n", "point").join(some, "name").dropDuplicates(["name"])
+    members = met.union(met.select("host", F.col("host").alias("name")).distinct()).join(points, "name")
+    parts = members.groupBy("host").agg(F.ceil(F.sum("n") / ROOM_SHINGLES).cast("int").alias("parts"))
+    rooms = members.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int"))
+    rooms = rooms.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "name", "n", "point", "part", F.concat_ws(":", "host", F.least("part", "other"), F.greatest("part", "other")).alias("room"))
+
+    def bound(table: pa.Table) -> pa.Table:
+        name, n, part = (table.column(c).to_numpy() for c in ("name", "n", "part"))
+        return table.select(["room", "name", "part"]).filter(pa.array(with_partner(name, n, table.column("point").to_pylist(), part, percent)))
+
+    rooms = stored(rooms.groupBy("room").applyInArrow(bound, "room string, name long, part int"), "rooms")
+
+    # The sets left are taken from their first documents.
+    chosen = stored(rooms.select("name").distinct().join(first_of, "name"), "chosen")
     bit = F.pmod(F.xxhash64("key"), F.lit(MAP_BITS))
     parts = chosen.select(F.bitmap_bucket_number(bit + 1).alias("part"), F.bitmap_bit_position(bit + 1).alias("bit")).groupBy("part").agg(
         F.bitmap_construct_agg("bit").alias("bits")).collect()
@@ -224,14 +276,6 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     full = docs.select(F.col(key).cast("long").alias("key"), text).withColumn("bit", bit).mapInArrow(fetch, "key long, name long, shingles array<bigint>")
     full = full.join(chosen.select("name", "key"), ["name", "key"]).dropDuplicates(["name"])
 
-    # Everything that met the same host shares a room; a room with too many shingles is
-    # split into parts, and each pair of parts gets a room.
-    rooms = met.union(met.select("host", F.col("host").alias("name")).distinct()).join(chosen.select("name", "n"), "name")
-    parts = rooms.groupBy("host").agg(F.ceil(F.sum("n") / ROOM_SHINGLES).cast("int").alias("parts"))
-    rooms = rooms.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int"))
-    rooms = rooms.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "name", "part", F.struct("host", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")).alias("room"))
-
     def compare(table: pa.Table) -> pa.Table:
         lists = table.column("shingles").combine_chunks()
         flat, cuts = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
