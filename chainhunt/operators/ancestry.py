@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainhunt.session import checkpoint_root
+
 WEB_WORKER = "w3wp.exe"
 MAX_DEPTH = 10
 # Time bucket (microseconds, one day) of the as-of parent lookup.
@@ -18,12 +20,15 @@ def resolve_parents(process: DataFrame) -> DataFrame:
     this launch's parent id, at or before its time; among launches at the same
     time the smallest process name, then command line (NULL first). Computed as
     an as-of merge: parent candidates and children are merged per (host, id) in
-    time order and each child takes the last candidate before it, so no pairs
-    of launches are formed.
+    time order and each child takes the last candidate before it, or the one
+    before that where the last is the launch itself, so no pairs of launches are
+    formed. The rows are checkpointed with their ids, which three branches share.
     """
     rows = process.where(
         F.col("timestamp").isNotNull() & F.col("hostname").isNotNull() & F.col("process_id").isNotNull()
     ).withColumn("_id", F.monotonically_increasing_id())
+    checkpoint_root(process.sparkSession)
+    rows = rows.checkpoint(eager=True)
     cand = rows.select(
         "hostname", F.col("process_id").alias("_key"), F.unix_micros("timestamp").alias("_t"), F.lit(0).alias("_role"),
         "process_name", "command_line", F.col("_id").alias("_cand"), F.lit(None).cast("long").alias("_child"),
@@ -41,17 +46,18 @@ def resolve_parents(process: DataFrame) -> DataFrame:
     # tasks, then carry each bucket's last candidate into the buckets after it.
     merged = cand.unionByName(child).withColumn("_bucket", F.floor(F.col("_t") / F.lit(BUCKET_MICROS)))
     part = ["hostname", "_key", "_bucket"]
-    running = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = merged.withColumn("_local", F.last("_cand", ignorenulls=True).over(running)).withColumn(
-        "_bucket_last", F.last("_cand", ignorenulls=True).over(whole)
-    )
-    summaries = local.select(*part, "_bucket_last").distinct()
+    by_time = Window.partitionBy(*part).orderBy(*order)
+    running = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.last("_cand", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    pair = F.when(F.col("_cand").isNotNull(), F.struct(F.col("_cand").alias("last"), F.col("_before").alias("before")))
+    local = merged.withColumn("_before", before).withColumn("_pair", pair).withColumn("_local", F.last("_pair", ignorenulls=True).over(running))
+    whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = local.withColumn("_bucket_last", F.last("_cand", ignorenulls=True).over(whole)).select(*part, "_bucket_last").distinct()
     carry_w = Window.partitionBy("hostname", "_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(carry_w)).select(*part, "_carry")
     children = local.where(F.col("_role") == 1).join(carried, part, "left")
-    links = children.select(F.col("_child").alias("_id"), F.coalesce("_local", "_carry").alias("_parent"))
-    links = links.where(F.col("_parent") != F.col("_id"))
+    other = F.when(F.col("_local.last") == F.col("_child"), F.col("_local.before")).otherwise(F.col("_local.last"))
+    links = children.select(F.col("_child").alias("_id"), F.coalesce(other, "_carry").alias("_parent")).where(F.col("_parent").isNotNull())
     return rows.join(links, "_id", "left")
 
 
@@ -65,9 +71,6 @@ def process_ancestry(process: DataFrame, worker: str = WEB_WORKER, max_depth: in
     its own starting launch, which is where it stops. The resolved parent
     table is checkpointed once, cutting its lineage for the repeated joins.
     """
-    from chainhunt.session import checkpoint_root
-
-    checkpoint_root(process.sparkSession)
     nodes = resolve_parents(process).checkpoint(eager=True)
     links = nodes.where(F.col("_parent").isNotNull()).select(F.col("_parent").alias("_node"), F.col("_id").alias("_child"))
     frontier = nodes.where(F.col("process_name") == worker).select(F.col("_id").alias("_origin"), F.col("_id").alias("_node"))

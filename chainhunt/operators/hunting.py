@@ -10,8 +10,6 @@ from chainhunt.operators.chains import evidence_stream, hits_of
 from chainhunt.operators.filters import filter_exploits, filter_webshells
 from chainhunt.operators.sequences import sequence_within, sessionize
 
-KIND_DETAIL = {"exploit": "source_ip", "webshell": "path", "key_theft": "command", "c2": "url"}
-
 
 def attack_hits(web: DataFrame, files: DataFrame, process: DataFrame, network: DataFrame, ioc_hashes: DataFrame) -> DataFrame:
     """Every exploit, webshell, key-theft and C2 hit with non-NULL time: kind,
@@ -63,8 +61,7 @@ def attack_sessions(
 def host_timeline(web: DataFrame, files: DataFrame, process: DataFrame, network: DataFrame, ioc_hashes: DataFrame) -> DataFrame:
     """One ordered incident timeline per host: every hit with its position."""
     hits = timeline_hits(web, files, process, network, ioc_hashes).where(F.col("hostname").isNotNull())
-    order = [F.col("timestamp").asc(), F.col("kind").asc(), F.col("detail").asc_nulls_first()]
-    seq = sequence_within(hits, "hostname", order)
+    seq = sequence_within(hits, "hostname", "timestamp", [F.col("kind").asc(), F.col("detail").asc_nulls_first()])
     return seq.select("hostname", "seq", "timestamp", "kind", "detail")
 
 
@@ -72,9 +69,9 @@ def exploit_to_webshell(web: DataFrame, files: DataFrame, ioc_hashes: DataFrame,
     """Link each webshell drop to the latest exploit on the same host shortly before it.
 
     An as-of range join without pairing rows: exploits are pre-aggregated per
-    (host, instant), merged with the drops in time order, and a range frame of
-    ``lookback_seconds`` over the merged rows gives, per drop, the latest
-    exploit instant, its smallest source and the number of candidates. Rows
+    (host, instant) and merged with the drops in time order. Each adds its count
+    at its time and takes it away just after ``lookback_seconds``, so a running
+    sum gives a drop's candidates, and the last exploit seen is its link. Rows
     are partitioned by host and hour, with the last ``lookback_seconds`` of each
     hour's exploits copied into the next hour, so no task holds a whole host.
     """
@@ -89,18 +86,21 @@ def exploit_to_webshell(web: DataFrame, files: DataFrame, ioc_hashes: DataFrame,
     t = F.unix_micros("timestamp")
     own = F.floor(t / F.lit(hour))
     copies = F.when(t >= (own + 1) * hour - span, F.array(own, own + 1)).otherwise(F.array(own))
-    ex = exploits.select("hostname", "timestamp", F.explode(copies).alias("_bucket"), "_n", "_src",
-                         F.lit(None).cast("string").alias("file_name"), F.lit(False).alias("_drop"))
+    begins = F.struct(t.alias("_t"), F.col("_n"), F.struct(t.alias("_t"), F.col("_src")).alias("_seen"))
+    expires = F.struct((t + span + 1).alias("_t"), (-F.col("_n")).alias("_n"), F.lit(None).cast("struct<_t:bigint,_src:string>").alias("_seen"))
+    ex = exploits.select("hostname", F.explode(copies).alias("_bucket"), F.array(begins, expires).alias("_events")).select(
+        "hostname", F.lit(None).cast("timestamp").alias("timestamp"), "_bucket", F.inline("_events")
+    ).withColumns({"file_name": F.lit(None).cast("string"), "_drop": F.lit(False)})
     drops = (
         filter_webshells(files, ioc_hashes)
         .where(F.col("timestamp").isNotNull() & F.col("hostname").isNotNull())
         .select("hostname", "timestamp", F.floor(F.unix_micros("timestamp") / F.lit(hour)).alias("_bucket"),
-                F.lit(0).cast("long").alias("_n"), F.lit(None).cast("string").alias("_src"), "file_name", F.lit(True).alias("_drop"))
+                t.alias("_t"), F.lit(0).cast("long").alias("_n"), F.lit(None).cast("struct<_t:bigint,_src:string>").alias("_seen"),
+                "file_name", F.lit(True).alias("_drop"))
     )
-    merged = ex.unionByName(drops).withColumn("_t", F.unix_micros("timestamp"))
-    frame = Window.partitionBy("hostname", "_bucket").orderBy("_t").rangeBetween(-span, 0)
-    latest = F.max(F.when(~F.col("_drop"), F.struct(F.col("_t"), F.col("_src"))))
-    linked = merged.withColumn("_cands", F.sum("_n").over(frame)).withColumn("_latest", latest.over(frame))
+    so_far = Window.partitionBy("hostname", "_bucket").orderBy("_t", "_drop").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = ex.unionByName(drops).withColumn("_cands", F.sum("_n").over(so_far)).withColumn(
+        "_latest", F.last("_seen", ignorenulls=True).over(so_far))
     out = linked.where(F.col("_drop") & (F.col("_cands") > 0))
     exploit_time = F.timestamp_micros(F.col("_latest._t"))
     return out.select(
@@ -117,23 +117,22 @@ def exploit_to_webshell(web: DataFrame, files: DataFrame, ioc_hashes: DataFrame,
 def sliding_exploit_bursts(web: DataFrame, threshold: int = 10, size_minutes: int = 5) -> DataFrame:
     """Exploit bursts in overlapping windows of ``size_minutes`` advancing each minute.
 
-    Requests are first counted per host and minute (with their distinct
-    sources), and only those minute rows are copied into the windows covering
-    them, so each request is not replicated ``size_minutes`` times.
+    Requests are first counted per host, minute and source, and only those rows
+    are copied into the windows covering them, so each request is not replicated
+    ``size_minutes`` times and no set of sources is held in memory.
     """
     minute = 60_000_000
     per_minute = (
         filter_exploits(web)
         .where(F.col("timestamp").isNotNull())
-        .groupBy(F.col("destination_hostname").alias("hostname"), F.floor(F.unix_micros("timestamp") / F.lit(minute)).alias("_m"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("source_ip").alias("_srcs"))
+        .groupBy(F.col("destination_hostname").alias("hostname"), F.floor(F.unix_micros("timestamp") / F.lit(minute)).alias("_m"), "source_ip")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     starts = F.sequence(F.col("_m") - (size_minutes - 1), F.col("_m"))
-    expanded = per_minute.select("hostname", F.explode(starts).alias("_start"), "_n", "_srcs")
-    g = expanded.groupBy("_start", "hostname").agg(
-        F.sum("_n").alias("requests"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_srcs")))).cast("long").alias("sources"),
+    by_source = per_minute.select("hostname", F.explode(starts).alias("_start"), "source_ip", "_n").groupBy("_start", "hostname", "source_ip").agg(
+        F.sum("_n").alias("_n")
     )
+    g = by_source.groupBy("_start", "hostname").agg(F.sum("_n").alias("requests"), F.count("source_ip").alias("sources"))
     return g.where(F.col("requests") >= threshold).select(
         F.timestamp_micros(F.col("_start") * minute).alias("window_start"),
         F.timestamp_micros((F.col("_start") + size_minutes) * minute).alias("window_end"),

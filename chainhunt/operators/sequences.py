@@ -1,7 +1,7 @@
 """Ordered per-key computations that stay distributed when one key is huge.
 
 A window partitioned by host puts every row of a host into one task. These
-helpers split the work by time or by range instead, so a host holding a third
+helpers split the work by time instead, so a host holding a third
 of all rows is spread over many tasks while results stay exact.
 """
 
@@ -13,27 +13,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sequence_within(df: DataFrame, key: str, order: Sequence[Column], out_col: str = "seq") -> DataFrame:
-    """Exact 1-based position of each row within its ``key``, by ``order``.
+def sequence_within(df: DataFrame, key: str, ts: str, order: Sequence[Column], out_col: str = "seq", bucket_seconds: int = 3600) -> DataFrame:
+    """Exact 1-based position of each row within its ``key``, by ``ts`` and then ``order``.
 
-    A global sort range-partitions the rows (sampling picks the boundaries, so
-    a hot key spans many partitions); each partition numbers its own rows per
-    key, and per-(key, partition) counts give the offsets. Only the small
-    count table is ranked per key.
+    Rows are numbered inside time buckets, so a busy key is spread over many
+    tasks; the total of a key's earlier buckets gives the offset. Which bucket a
+    row belongs to follows from its time alone, so the result doesn't depend on
+    how Spark runs the plan. ``ts`` must not be NULL.
     """
-    sorted_df = df.orderBy(F.col(key).asc_nulls_first(), *order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order))
-    )
-    counts = sorted_df.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(key, "_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, [local[key].eqNullSafe(offsets[key]), local["_part"] == offsets["_part"]], "inner")
-    return joined.select(
-        *[local[c] for c in df.columns], (F.col("_offset") + F.col("_local")).cast("long").alias(out_col)
+    bucketed = df.withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        bucketed.groupBy(F.col(key).alias("_key"), "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        .select("_key", F.col("_bucket").alias("_of"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     )
+    inside = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(F.col(ts).asc(), *order))
+    placed = bucketed.withColumn("_local", inside).join(offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_of")))
+    return placed.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(out_col))
 
 
 def sessionize(

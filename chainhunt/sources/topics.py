@@ -31,6 +31,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "timestampFormat": ISO_TIMESTAMP_FORMAT,
+    "allowSingleQuotes": "false",
 }
 
 MALFORMED = "malformed"
@@ -51,11 +52,15 @@ def parse_value(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     """Return (typed struct, rejection reason or NULL) for a JSON text column."""
     typed = F.from_json(value, _with_corrupt(schema), JSON_OPTIONS)
     loose = F.from_json(value, _loose(schema), JSON_OPTIONS)
-    empty = value.isNull() | (F.trim(value) == "")
+    # The JSON reader ignores what follows an object and takes a number for a time.
+    empty = value.isNull() | ~value.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    times = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType))
+    number_for_time = value.rlike(rf'"(?:{times})"\s*:\s*-?[0-9]') if times else F.lit(False)
     reason = (
         F.when(empty, F.lit(MALFORMED))
         .when(typed.isNull(), F.lit(MALFORMED))
         .when(typed[CORRUPT].isNotNull(), F.when(loose[CORRUPT].isNull() & loose.isNotNull(), F.lit(MISTYPED)).otherwise(F.lit(MALFORMED)))
+        .when(number_for_time, F.lit(MISTYPED))
     )
     return typed, reason
 

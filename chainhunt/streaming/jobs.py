@@ -18,7 +18,7 @@ from chainhunt.functions.lookup import attribute
 from chainhunt.operators import alerts, chains, detectors
 from chainhunt.operators.analytics import metric_details
 from chainhunt.sources import sinks, topics
-from chainhunt.streaming.runner import JobSettings, drop_control, start, start_foreach, with_control
+from chainhunt.streaming.runner import JobSettings, drop_control, start_foreach, with_control
 
 
 def typed_topic(messages: DataFrame, topic: str, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
@@ -55,7 +55,7 @@ def fan_out(settings: JobSettings, sink: str, preview: str, quarantine_sink: str
 
     The batch is computed once (persisted), written to the sink under its
     batch id (a retried batch replaces its own folder, so the sink holds every
-    batch once) and copied to the preview, which always shows the latest batch.
+    batch once) and to the preview in the same way, so both show the same rows.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +63,7 @@ def fan_out(settings: JobSettings, sink: str, preview: str, quarantine_sink: str
         try:
             detections = batch.where(F.col("_reason").isNull()).drop("_reason", "_raw")
             sinks.write_batch(detections.drop("msg_topic", "msg_partition", "msg_offset"), sink, batch_id)
-            detections.drop("msg_topic", "msg_partition", "msg_offset").write.mode("overwrite").parquet(preview)
+            sinks.write_batch(detections.drop("msg_topic", "msg_partition", "msg_offset"), preview, batch_id)
             if quarantine_sink is not None:
                 rejected = batch.where(F.col("_reason").isNotNull()).select(
                     F.col("msg_topic").alias("topic"), "msg_partition", "msg_offset",
@@ -229,19 +229,15 @@ def hourly_rollup_stream(minute_chains_window: DataFrame) -> DataFrame:
 
 
 def stream_dedup(web: DataFrame, allowance: str = "10 minutes") -> DataFrame:
-    """Drop re-delivered copies within the lateness allowance.
+    """Drop re-delivered copies that arrive within ``allowance`` of the first one.
 
-    The first copy is emitted; state for a row expires once the watermark
-    passes it. Rows without a timestamp cannot expire and are passed through.
+    The first copy is always emitted, however old its event is: state expires by the
+    time of arrival, which never runs behind, so no row is dropped for being late. Rows
+    without a timestamp are passed through.
     """
-    cols = web.columns
-    timed = web.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", allowance).dropDuplicatesWithinWatermark(cols)
-    untimed = web.where(F.col("timestamp").isNull())
-    return timed.unionByName(untimed)
-
-
-def start_file_job(df: DataFrame, settings: JobSettings, sink: str | None = None, output_mode: str = "append"):
-    return start(df, settings, sink or settings.sink(), output_mode)
+    timed = web.where(F.col("timestamp").isNotNull()).withColumn("_arrival", F.current_timestamp())
+    first = timed.withWatermark("_arrival", allowance).dropDuplicatesWithinWatermark(web.columns).drop("_arrival")
+    return first.unionByName(web.where(F.col("timestamp").isNull()))
 
 
 def replay_ingest_handler(out_root: str, topic_tables: dict[str, str]):

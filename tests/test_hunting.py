@@ -25,7 +25,44 @@ def test_host_timeline_positions(spark, small):
     key = ["hostname", "seq"]
     merged = got.merge(pdf[key + ["timestamp", "kind", "detail"]], on=key, suffixes=("", "_w"))
     assert len(merged) == len(got) == len(pdf)
-    assert (merged["timestamp"] == merged["timestamp_w"]).all() and (merged["kind"] == merged["kind_w"]).all()
+    for column in ("timestamp", "kind"):
+        assert (merged[column] == merged[f"{column}_w"]).all()
+    assert (merged["detail"].fillna("") == merged["detail_w"].fillna("")).all()
+
+
+def test_host_timeline_does_not_depend_on_the_plan(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from chainhunt.operators.sequences import sequence_within
+
+    start = dt.datetime(2026, 2, 9, tzinfo=dt.timezone.utc)
+    # Made-up hits: two hosts, several hours, ties in time.
+    rows = [("ab"[i % 2], start + dt.timedelta(minutes=7 * (i // 3)), f"d{i:03}") for i in range(400)]
+    want = {}
+    for host in "ab":
+        for n, (_, ts, detail) in enumerate(sorted(r for r in rows if r[0] == host), 1):
+            want[host, detail] = n
+    df = spark.createDataFrame(rows, "hostname string, timestamp timestamp, detail string").repartition(13)
+    options = ("spark.sql.exchange.reuse", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {o: spark.conf.get(o, "true") for o in options}
+    try:
+        spark.conf.set(options[1], "false")
+        for reuse in ("true", "false"):
+            spark.conf.set(options[0], reuse)
+            got = sequence_within(df, "hostname", "timestamp", [F.col("detail")]).collect()
+            assert {(r.hostname, r.detail): r.seq for r in got} == want and len(got) == len(rows)
+    finally:
+        for o, v in before.items():
+            spark.conf.set(o, v)
+
+
+def test_exploit_link_has_no_sliding_frame(spark, small, capsys):
+    t = LogTables(spark, small)
+    hunting.exploit_to_webshell(t.web_logs, t.file_events, t.ioc_hashes).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "RangeFrame, -" not in plan and "specifiedwindowframe(RangeFrame" not in plan
 
 
 def test_attack_sessions_brute_force(spark, small):
@@ -106,7 +143,7 @@ def test_approximations_within_bounds(spark, small):
             lo, hi = np.searchsorted(v, val, "left") + 1, np.searchsorted(v, val, "right")
             assert lo <= hi and any(abs(pos / n - qq) <= 0.01 for pos in range(lo, hi + 1))
 
-    heavy = approx_heavy_paths(web, counters=400).toPandas()
+    heavy = approx_heavy_paths(web).toPandas()
     rows = pdf.dropna(subset=["timestamp", "url_path"]).copy()
     rows["day"] = rows.timestamp.dt.date
     counts = rows.groupby(["day", "url_path"]).size().rename("n").reset_index()
@@ -185,6 +222,10 @@ def test_ancestry_across_days_and_self_parent(spark):
         (d0 + dt.timedelta(days=2, minutes=1), "h", 300, "powershell.exe", "p", "ps", 200, "cmd.exe", "u", "x"),
         (d0 + dt.timedelta(days=1), "h", 400, "w3wp.exe", "p", "w3wp", 400, "w3wp.exe", "u", "x"),
         (d0 + dt.timedelta(days=1), "other", 500, "cmd.exe", "p", "cmd", 100, "w3wp.exe", "u", "x"),
+        # A launch that was given its parent's process id again is still that parent's child.
+        (d0 + dt.timedelta(days=1, minutes=1), "h", 400, "cmd.exe", "p", "cmd /c set", 400, "w3wp.exe", "u", "x"),
     ]
-    got = {(r.process_id, r.depth) for r in process_ancestry(spark.createDataFrame(rows, schemas.PROCESS_EVENTS)).collect()}
-    assert got == {(200, 1), (300, 2)}
+    launches = spark.createDataFrame(rows, schemas.PROCESS_EVENTS)
+    for df in (launches, launches.distinct()):
+        got = {(r.process_id, r.depth) for r in process_ancestry(df).collect()}
+        assert got == {(200, 1), (300, 2), (400, 1)}

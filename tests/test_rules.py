@@ -1,10 +1,9 @@
-"""Rule edge cases on small hand-built rows (all rows are made up for the tests)."""
+"""Rule edge cases on small rows that are made up for these tests."""
 
 import base64
 import datetime as dt
 import itertools
 import json
-import re
 
 from pyspark.sql import functions as F
 
@@ -13,21 +12,22 @@ from chainhunt.functions import iocs, rules
 from chainhunt.operators import alerts, chains, detectors, enrich, filters
 from chainhunt.sources import topics
 
-T0 = dt.datetime(2025, 1, 23, 10, 0, 0, tzinfo=dt.timezone.utc)
-INTEL = [("131.226.2.6", "Storm-2603"), ("134.199.202.205", "CN-Actor"), ("134.199.202.205", "CN-Actor")]
-HASHES = [("f5b60a8ead96703080e73a1f79c3e70ff44df271", "spinstall0.aspx"), ("fe3a3042890c1f11361368aeb2cc12647a6fdae1", "xxx.aspx")]
+T0 = dt.datetime(2026, 3, 4, 16, 20, 0, tzinfo=dt.timezone.utc)
+INTEL = [("203.0.113.7", "Heron"), ("198.51.100.20", "Otter"), ("198.51.100.20", "Otter")]
+HASHES = [("00112233445566778899aabbccddeeff00112233", "page-one.aspx"), ("aabbccddeeff00112233445566778899aabbccdd", "page-two.aspx")]
 
 
-def web_row(sec, ip, method, path, query="", host="sharepoint.corp.local"):
-    return (T0 + dt.timedelta(seconds=sec), ip, "10.0.1.50", host, path, query, method, "http://evil.example", "Mozilla/5.0", 200, 1024, "")
+def web_row(sec, ip, method, path, query="", host="farm.test.example"):
+    return (T0 + dt.timedelta(seconds=sec), ip, "192.0.2.80", host, path, query, method, "https://intranet.example/", "test-agent", 200, 77, "")
 
 
-GOLDEN = [
-    web_row(0, "131.226.2.6", "POST", "/sites/HR/_layouts/15/ToolPane.aspx", "displaymode=edit"),
-    web_row(1, "131.226.2.6", "POST", "/sites/Finance/_layouts/15/ToolPane.aspx", "displaymode=edit&cmd=whoami"),
-    web_row(2, "45.9.74.85", "GET", "/sites/Legal/_layouts/15/ToolPane.aspx", "displaymode=edit"),
-    web_row(3, "10.0.1.100", "GET", "/sites/IT/Documents/readme.docx"),
-    web_row(4, "131.226.2.6", "POST", "/_vti_bin/owssvr.dll", "cmd=GetList"),
+# Invented requests: two attacks by a listed address, one look at the page, two ordinary requests.
+SCENE = [
+    web_row(4, "203.0.113.7", "POST", "/teams/garden/_layouts/16/toolpane.aspx", "view=plants"),
+    web_row(9, "203.0.113.7", "post", "/ToolPane.aspx"),
+    web_row(15, "198.51.100.99", "GET", "/ToolPane.aspx", "view=plants"),
+    web_row(22, "192.0.2.14", "GET", "/teams/garden/calendar"),
+    web_row(31, "203.0.113.7", "POST", "/teams/garden/upload"),
 ]
 
 
@@ -43,27 +43,27 @@ def hashes(spark):
     return spark.createDataFrame(HASHES, schemas.IOC_HASHES)
 
 
-def test_golden_instant_detections(spark):
-    out = chains.instant_detections(web(spark, GOLDEN), intel(spark)).collect()
+def test_scene_instant_detections(spark):
+    out = chains.instant_detections(web(spark, SCENE), intel(spark)).collect()
     assert len(out) == 2
-    assert {r.threat_actor for r in out} == {"Storm-2603"}
+    assert {r.threat_actor for r in out} == {"Heron"}
     assert {r.risk_score for r in out} == {55}
     assert json.loads(out[0].ioc_context) == {"webshells": [], "suspicious_paths": [], "c2_indicators": [], "key_theft": False}
 
 
-def test_golden_chain_and_alert(spark):
-    chain = chains.attack_chains(web(spark, GOLDEN), intel(spark)).collect()
+def test_scene_chain_and_alert(spark):
+    chain = chains.attack_chains(web(spark, SCENE), intel(spark)).collect()
     assert len(chain) == 1
     c = chain[0]
-    assert (c.threat_actor, c.risk_score, c.exploit_count, c.source_ips) == ("Storm-2603", 55, 2, "131.226.2.6")
-    assert c.window_time == dt.datetime(2025, 1, 23, 10, 1)
-    alert = alerts.critical_alerts(chains.attack_chains(web(spark, GOLDEN), intel(spark))).collect()[0]
+    assert (c.threat_actor, c.risk_score, c.exploit_count, c.source_ips) == ("Heron", 55, 2, "203.0.113.7")
+    assert c.window_time == dt.datetime(2026, 3, 4, 16, 21)
+    alert = alerts.critical_alerts(chains.attack_chains(web(spark, SCENE), intel(spark))).collect()[0]
     assert (alert.priority, alert.chain_status) == ("P3", "INITIAL_EXPLOITATION")
-    assert alert.alert_title == "ToolShell Attack Detected on sharepoint.corp.local by Storm-2603"
+    assert alert.alert_title == "ToolShell Attack Detected on farm.test.example by Heron"
 
 
-def test_golden_traffic_mix(spark):
-    r = detectors.traffic_mix(web(spark, GOLDEN)).collect()
+def test_scene_traffic_mix(spark):
+    r = detectors.traffic_mix(web(spark, SCENE)).collect()
     assert [(x.total_events, x.exploit_events, x.normal_events) for x in r] == [(5, 2, 3)]
 
 
@@ -86,10 +86,10 @@ def test_window_boundary_splits(spark):
 
 
 def test_chain_actor_and_sources(spark):
-    rows = [web_row(1, "131.226.2.6", "POST", "/ToolPane.aspx"), web_row(2, "9.9.9.9", "POST", "/ToolPane.aspx"),
-            web_row(3, "8.8.8.8", "POST", "/ToolPane.aspx"), web_row(4, None, "POST", "/ToolPane.aspx")]
+    rows = [web_row(1, "203.0.113.7", "POST", "/ToolPane.aspx"), web_row(2, "203.0.113.9", "POST", "/ToolPane.aspx"),
+            web_row(3, "203.0.113.8", "POST", "/ToolPane.aspx"), web_row(4, None, "POST", "/ToolPane.aspx")]
     c = chains.attack_chains(web(spark, rows), intel(spark)).collect()[0]
-    assert (c.threat_actor, c.risk_score, c.source_ips, c.exploit_count) == ("Storm-2603", 55, "131.226.2.6,8.8.8.8", 4)
+    assert (c.threat_actor, c.risk_score, c.source_ips, c.exploit_count) == ("Heron", 55, "203.0.113.7,203.0.113.8", 4)
 
 
 def test_risk_score_all_combinations(spark):
@@ -102,7 +102,7 @@ def test_risk_score_all_combinations(spark):
 
 
 def test_priority_table(spark):
-    cases = [(90, "CN-Actor", 0, "P1"), (90, "Unknown", 0, "P2"), (75, "Unknown", 0, "P2"), (55, "X", 1, "P2"),
+    cases = [(90, "Otter", 0, "P1"), (90, "Unknown", 0, "P2"), (75, "Unknown", 0, "P2"), (55, "X", 1, "P2"),
              (50, "X", 0, "P3"), (49, "X", 0, "P4"), (None, None, None, "P4"), (95, None, 0, "P2")]
     df = spark.createDataFrame([c[:3] for c in cases], "risk_score int, threat_actor string, key_theft_count bigint")
     got = [r.p for r in df.select(rules.alert_priority().alias("p")).collect()]
@@ -124,8 +124,8 @@ def test_filters_case_rules(spark):
         [(T0, "h", "/l/spinstall0.aspx", "spinstall0.aspx", "x", 1, "create", "w3wp.exe", 1),
          (T0, "h", "/l/SPINSTALL1.ASPX", "SPINSTALL1.ASPX", "x", 1, "create", "w3wp.exe", 1),
          (T0, "h", "/l/spinstall_x.aspx", "spinstall_x.aspx", "x", 1, "create", "w3wp.exe", 1),
-         (T0, "h", "/l/a.txt", "a.txt", "FE3A3042890C1F11361368AEB2CC12647A6FDAE1", 1, "create", "w3wp.exe", 1),
-         (T0, "h", "/l/b.txt", "b.txt", "fe3a3042890c1f11361368aeb2cc12647a6fdae1", 1, "create", "w3wp.exe", 1),
+         (T0, "h", "/l/a.txt", "a.txt", "AABBCCDDEEFF00112233445566778899AABBCCDD", 1, "create", "w3wp.exe", 1),
+         (T0, "h", "/l/b.txt", "b.txt", "aabbccddeeff00112233445566778899aabbccdd", 1, "create", "w3wp.exe", 1),
          (T0, "h", "/l/xxx.aspx", "xxx.aspx", None, 1, "CREATE", "w3wp.exe", 1)],
         schemas.FILE_EVENTS,
     )
@@ -152,72 +152,41 @@ def test_filters_case_rules(spark):
     assert (c2.c2_connections, c2.total_bytes) == (1, None)
 
 
-def _python_iocs(path, hash_, command, url, known):
-    """Independent model of indicator extraction, written from the rules."""
-    ws = []
-    if path:
-        if re.search(r"spinstall\d*\.aspx", path, re.IGNORECASE):
-            ws.append(path)
-        if "xxx.aspx" in path.lower():
-            ws.append(path)
-    if hash_ and hash_.lower() in known:
-        ws.append(f"{known[hash_.lower()]} (hash: {hash_[:8]}...)")
-    kt = bool(path and "debug_dev.js" in path.lower()) or bool(command and any(k in command for k in ("MachineKey", "ValidationKey", "DecryptionKey")))
-    c2 = [url] if url and "ngrok-free.app" in url else []
-    return ws, c2, kt
-
-
-def test_ioc_extraction_matches_model(spark):
-    rows = [
-        ("file", T0, "h", "C:/l/spinstall1.aspx/xxx.aspx", None, None, None),
-        ("file", T0, "h", "C:/l/SpInStAlL٣.aspx", "FE3A3042890C1F11361368AEB2CC12647A6FDAE1", None, None),
-        ("file", T0, "h", "C:/l/debug_dev.js", "f5b60a8ead96703080e73a1f79c3e70ff44df271", None, None),
-        ("process", T0, "h", None, None, "dump ValidationKey", None),
-        ("process", T0, "h", None, None, "dump validationkey", None),
-        ("network", T0, "h", None, None, None, "abc.ngrok-free.app"),
-        ("network", T0, "h", None, None, None, "abc.NGROK-free.app"),
-        ("file", T0, "h", None, None, None, None),
+def test_ioc_extraction(spark):
+    both, digit, script = "C:/l/spinstall1.aspx/xxx.aspx", "C:/l/SpInStAlL\u0663.aspx", "C:/l/debug_dev.js"
+    # Path, hash, command, address, then the webshells, tunnel ends and key-theft sign that they show.
+    cases = [
+        (both, None, None, None, [both, both], [], False),
+        (digit, HASHES[1][0].upper(), None, None, [digit, "page-two.aspx (hash: AABBCCDD...)"], [], False),
+        (script, HASHES[0][0], None, None, ["page-one.aspx (hash: 00112233...)"], [], True),
+        (None, None, "dump ValidationKey", None, [], [], True),
+        (None, None, "dump validationkey", None, [], [], False),
+        (None, None, None, "abc.ngrok-free.app", [], ["abc.ngrok-free.app"], False),
+        (None, None, None, "abc.NGROK-free.app", [], [], False),
+        (None, None, None, None, [], [], False),
     ]
-    df = spark.createDataFrame(rows, "source string, timestamp timestamp, hostname string, path string, hash string, command string, url string")
-    known = {h: n for h, n in HASHES}
-    out = enrich.with_iocs(df, hashes(spark)).collect()
-    by_key = {(r.path, r.hash, r.command, r.url): r for r in out}
-    for r in rows:
-        got = by_key[(r[3], r[4], r[5], r[6])]
-        ws, c2, kt = _python_iocs(r[3], r[4], r[5], r[6], known)
-        assert (list(got.webshells), list(got.c2_indicators), got.key_theft) == (ws, c2, kt)
-
-
-def _python_decode(command):
-    """Independent model of the base64 hunt: tokens, lenient padding, UTF-8 with bad bytes dropped."""
-    if not command:
-        return None
-    for tok in re.findall(r"[A-Za-z0-9+/]{40,}={0,2}", command):
-        body = tok.rstrip("=")
-        need = (4 - len(body) % 4) % 4
-        if len(tok) - len(body) < need or len(body) % 4 == 1:
-            continue
-        text = base64.b64decode(body + "=" * need).decode("utf-8", errors="ignore")
-        if any(i in text.lower() for i in ("spinstall", "machinekey", "layouts")):
-            return text[:500]
-    return None
-
-
-def test_base64_hunt_matches_model(spark):
-    hit = base64.b64encode(b"copy spinstall0.aspx to the layouts folder").decode()
-    benign = base64.b64encode(b"list the quarterly reports for the finance team").decode()
-    utf16 = base64.b64encode("copy spinstall0.aspx".encode("utf-16-le")).decode()
-    long_text = base64.b64encode(("x" * 600 + " machinekey").encode()).decode()
-    bad_bytes = base64.b64encode(b"\xff\xfe read MachineKey from web.config \xc3").decode()
-    cmds = [
-        f"powershell -enc {hit}", f"powershell -enc {benign} then {hit}", f"powershell -enc {utf16}",
-        f"powershell -enc {hit.rstrip('=')}", f"run {long_text}", f"run {bad_bytes}", "A" * 39, None,
-        f"run {hit[:41]}",
+    df = spark.createDataFrame([("x", T0, "h", *c[:4]) for c in cases], "source string, timestamp timestamp, hostname string, path string, hash string, command string, url string")
+    got = {(r.path, r.hash, r.command, r.url): (list(r.webshells), list(r.c2_indicators), r.key_theft) for r in enrich.with_iocs(df, hashes(spark)).collect()}
+    assert got == {c[:4]: c[4:] for c in cases}
+
+
+def test_base64_hunt(spark):
+    def hidden(text):
+        return base64.b64encode(text).decode()
+
+    plain = "copy spinstall0.aspx to the layouts folder"
+    hit = hidden(plain.encode())
+    # Made-up commands and the text that the hunt shows for each.
+    cases = [
+        (f"powershell -enc {hit}", plain),
+        (f"powershell -enc {hidden(b'list the quarterly reports for the finance team')} then {hit}", plain),
+        (f"powershell -enc {hidden('copy spinstall0.aspx'.encode('utf-16-le'))}", None),
+        (f"run {hidden(b'x' * 600 + b' machinekey')}", "x" * 500),
+        (f"run {hidden(bytes([255, 254]) + b' read MachineKey from web.config ' + bytes([195]))}", " read MachineKey from web.config "),
+        ("A" * 39, None), (None, None), (f"run {hit[:41]}", None),
     ]
-    df = spark.createDataFrame([(c,) for c in cmds], "command_line string")
-    got = [r.d for r in df.select(iocs.decoded_command(F.col("command_line")).alias("d")).collect()]
-    assert got == [_python_decode(c) for c in cmds]
-    assert got[0] is not None and got[2] is None
+    df = spark.createDataFrame([(c,) for c, _ in cases], "command_line string")
+    assert [r.d for r in df.select(iocs.decoded_command(F.col("command_line")).alias("d")).collect()] == [text for _, text in cases]
 
 
 def test_topic_parsing_reasons(spark):
@@ -229,11 +198,12 @@ def test_topic_parsing_reasons(spark):
         '{"response_code": 200.5}',
         '[1, 2, 3]', 'null', '', 'connection reset by peer', '{"timestamp": "2026-02-10T01:02:03.000Z", "source_ip":',
         '{}',
+        '{"timestamp": 1770000000}', "{'response_code': 200}", '{"response_code": 200} trailing',
     ]
     msgs = spark.createDataFrame([("web-logs", 0, i, T0, None, v) for i, v in enumerate(vals)], schemas.LOG_MESSAGES)
     reasons = {r.msg_offset: r.reason for r in topics.rejected_records(msgs).collect()}
     assert reasons == {1: "mistyped", 2: "mistyped", 3: "mistyped", 4: "mistyped", 5: "malformed", 6: "malformed",
-                       7: "malformed", 8: "malformed", 9: "malformed"}
+                       7: "malformed", 8: "malformed", 9: "malformed", 11: "mistyped", 12: "malformed", 13: "malformed"}
     typed = {r.msg_offset: r for r in topics.scan_topic(msgs, "web-logs").collect()}
     assert set(typed) == {0, 10}
     assert typed[0].timestamp == dt.datetime(2026, 2, 9, 10, 0, 0, 123000) and typed[0].response_code == 200

@@ -68,3 +68,24 @@ def test_replay_ingest_accounts_for_every_record(spark, tiny):
     for topic, r in report.items():
         assert r.records == msgs.where(F.col("topic") == topic).count()
         assert r.rejected == rejected.get(topic, 0)
+
+
+def test_stream_dedup_keeps_late_first_copies(spark, tmp_path):
+    import datetime as dt
+
+    from chainhunt import schemas
+    from chainhunt.streaming import jobs
+    from chainhunt.streaming.runner import JobSettings, await_all, start
+
+    def deliver(minute, path):
+        ts = dt.datetime(2026, 2, 9, 10, minute, tzinfo=dt.timezone.utc)
+        row = (ts, "192.0.2.1", "192.0.2.2", "h", path, None, "GET", None, "test-agent", 200, 1, None)
+        spark.createDataFrame([row, row], schemas.WEB_LOGS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+
+    settings = JobSettings("dedup", str(tmp_path / "job"))
+    # Made-up deliveries: the second one is half an hour older, the third repeats the first.
+    for minute, path in ((40, "/new"), (10, "/old"), (40, "/new")):
+        deliver(minute, path)
+        web = spark.readStream.schema(schemas.WEB_LOGS).parquet(str(tmp_path / "in"))
+        await_all(start(jobs.stream_dedup(web), settings, settings.sink()))
+    assert sorted(r.url_path for r in spark.read.parquet(settings.sink()).collect()) == ["/new", "/old"]
