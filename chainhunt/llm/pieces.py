@@ -115,8 +115,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
     text has only the begin and end ids, or none without ``begin_end``. Columns of
     these names that ``docs`` already has are replaced; all others are kept.
     """
-    kept = docs.drop(ids, *[decoded] * bool(decoded))
-    schema = T.StructType([*kept.schema, T.StructField(ids, T.BinaryType())] + [T.StructField(decoded, T.StringType())] * bool(decoded))
+    kept = docs.drop(ids, decoded or ids)
+    schema = T.StructType([*kept.schema, T.StructField(ids, T.BinaryType()), *([T.StructField(decoded, T.StringType())] if decoded else [])])
     column = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
