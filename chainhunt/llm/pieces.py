@@ -156,10 +156,7 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "piece_ids", decoded: s
 
 def ids_array(packed: str) -> Column:
     """Packed ids as an array of integers, for use in SQL."""
-    digits, n = F.hex(packed), (F.length(packed) / 4).cast("int")
+    def one(digits: Column) -> Column:
+        return F.conv(F.concat(*[F.substring(digits, at, 2) for at in (7, 5, 3, 1)]), 16, 10).cast("int")
 
-    def one(i: Column) -> Column:
-        pairs = [F.substring(digits, i * 8 + 1 + 2 * k, F.lit(2)) for k in (3, 2, 1, 0)]
-        return F.conv(F.concat(*pairs), 16, 10).cast("int")
-
-    return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), one)).otherwise(F.array().cast("array<int>"))
+    return F.transform(F.regexp_extract_all(F.hex(packed), F.lit("[0-9A-F]{8}"), F.lit(0)), one)
