@@ -28,6 +28,21 @@ def chain_records(chains: DataFrame) -> DataFrame:
     return to_records(chains, schemas.ATTACK_CHAIN, keep=("window_time", "hostname"))
 
 
+def detection_records(detections: DataFrame) -> DataFrame:
+    """Per-request detections as records, keyed by host."""
+    return to_records(detections, schemas.INSTANT_DETECTION, keep=("hostname",))
+
+
+def metric_records(metrics: DataFrame) -> DataFrame:
+    """Analytics metric rows as records, keyed by actor."""
+    return to_records(metrics, schemas.ANALYTICS_METRIC, keep=("threat_actor",))
+
+
+def alert_records(alerts: DataFrame) -> DataFrame:
+    """Alerts as records, keyed by host."""
+    return to_records(alerts, schemas.CRITICAL_ALERT, keep=("hostname",))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch into its own folder, replacing any earlier attempt.
 

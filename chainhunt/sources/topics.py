@@ -24,8 +24,8 @@ from chainhunt import schemas
 CORRUPT = "_corrupt_record"
 
 # Accepted time form: ISO-8601 date, 'T', time with an optional fraction of up
-# to six digits, and a zone ('Z' or an offset such as +01:00).
-ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# to nine digits, of which six are kept, and a zone ('Z' or an offset such as +01:00).
+ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -54,6 +54,9 @@ def parse_value(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     loose = F.from_json(value, _loose(schema), JSON_OPTIONS)
     # The JSON reader ignores what follows an object and takes a number for a time.
     empty = value.isNull() | ~value.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    # Where text follows a closing brace, the value must still be a single object.
+    items = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))), F.lit(0))
+    empty = empty | (value.rlike(r"\}\s*\S") & (items != 1))
     times = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType))
     number_for_time = value.rlike(rf'"(?:{times})"\s*:\s*-?[0-9]') if times else F.lit(False)
     reason = (

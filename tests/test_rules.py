@@ -199,11 +199,15 @@ def test_topic_parsing_reasons(spark):
         '[1, 2, 3]', 'null', '', 'connection reset by peer', '{"timestamp": "2026-02-10T01:02:03.000Z", "source_ip":',
         '{}',
         '{"timestamp": 1770000000}', "{'response_code': 200}", '{"response_code": 200} trailing',
+        '{"response_code": 200}{"response_code": 404}', '{"response_code": 200}, {"response_code": 404}', '{"response_code": 200} }',
+        '{"timestamp": "2026-02-09T10:00:00.123456789Z", "query_string": "a={b} {c}"}',
     ]
     msgs = spark.createDataFrame([("web-logs", 0, i, T0, None, v) for i, v in enumerate(vals)], schemas.LOG_MESSAGES)
     reasons = {r.msg_offset: r.reason for r in topics.rejected_records(msgs).collect()}
     assert reasons == {1: "mistyped", 2: "mistyped", 3: "mistyped", 4: "mistyped", 5: "malformed", 6: "malformed",
-                       7: "malformed", 8: "malformed", 9: "malformed", 11: "mistyped", 12: "malformed", 13: "malformed"}
+                       7: "malformed", 8: "malformed", 9: "malformed", 11: "mistyped", 12: "malformed", 13: "malformed",
+                       14: "malformed", 15: "malformed", 16: "malformed"}
     typed = {r.msg_offset: r for r in topics.scan_topic(msgs, "web-logs").collect()}
-    assert set(typed) == {0, 10}
+    assert set(typed) == {0, 10, 17}
+    assert typed[17].timestamp == dt.datetime(2026, 2, 9, 10, 0, 0, 123456) and typed[17].query_string == "a={b} {c}"
     assert typed[0].timestamp == dt.datetime(2026, 2, 9, 10, 0, 0, 123000) and typed[0].response_code == 200
