@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chainhunt import schemas
 from chainhunt.session import work_dir
 from chainhunt.sources.tables import read_table, stream_table
 from chainhunt.streaming import jobs
-from chainhunt.streaming.runner import JobSettings, await_all, start, write_drain_record
+from chainhunt.streaming.runner import JobSettings, await_all, start, write_drain_record, write_late_count
 
 REPLAY_ALLOWANCE = "1 day"
 
@@ -31,11 +32,17 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "log_messages")
 
 
-def _drained(spark: SparkSession, build, settings: JobSettings, sink: str, output_mode: str = "append") -> None:
-    """Replay to the end, then drain so every window closes, with one checkpoint."""
-    await_all(start(build(), settings, sink, output_mode))
+def _drained(spark: SparkSession, build, settings: JobSettings, sink: str, *beside: StreamingQuery) -> None:
+    """Replay to the end, then drain so every window closes, with one checkpoint.
+
+    Waits for the queries that run ``beside`` the job and records how many rows came too late.
+    """
+    replay = start(build(), settings, sink)
+    await_all(replay, *beside)
     write_drain_record(spark, settings)
-    await_all(start(build(), settings, sink, output_mode))
+    drain = start(build(), settings, sink)
+    await_all(drain)
+    write_late_count(spark, settings, replay, drain)
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -61,7 +68,8 @@ def passthrough_preview(spark: SparkSession, folder: str) -> DataFrame:
 def critical_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The alert job over chain-topic records of every shape; its alert sink."""
     s = _settings(spark, "critical_alerts")
-    await_all(start(jobs.critical_alert_stream(_messages(spark, folder)), s, s.sink()))
+    await_all(start(jobs.critical_alert_stream(_messages(spark, folder)), s, s.sink()),
+              jobs.start_quarantine(_messages(spark, folder), ("attack-chains",), s))
     return spark.read.schema(schemas.CRITICAL_ALERT).parquet(s.sink())
 
 
@@ -73,7 +81,7 @@ def windowed_chain_stream(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> DataFrame:
         return jobs.windowed_chain_stream(spark, _messages(spark, folder), intel, s)
 
-    _drained(spark, build, s, s.sink())
+    _drained(spark, build, s, s.sink(), jobs.start_quarantine(_messages(spark, folder), ("web-logs",), s))
     return spark.read.schema(schemas.ATTACK_CHAIN).parquet(s.sink())
 
 
@@ -86,7 +94,7 @@ def correlated_chain_stream(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> DataFrame:
         return jobs.correlated_chain_stream(spark, _messages(spark, folder), intel, hashes, s)
 
-    _drained(spark, build, s, s.sink())
+    _drained(spark, build, s, s.sink(), jobs.start_quarantine(_messages(spark, folder), tuple(schemas.TABLE_TOPICS.values()), s))
     return spark.read.schema(schemas.ATTACK_CHAIN).parquet(s.sink())
 
 
@@ -114,12 +122,14 @@ def minute_detection_stream(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> dict[str, DataFrame]:
         return jobs.minute_detection_streams(spark, *_typed_streams(spark, folder), intel, hashes, settings)
 
-    queries = [start(df, settings[k], settings[k].sink()) for k, df in build().items()]
-    await_all(*queries)
+    replays = [start(df, settings[k], settings[k].sink()) for k, df in build().items()]
+    await_all(*replays)
     for s in settings.values():
         write_drain_record(spark, s)
-    queries = [start(df, settings[k], settings[k].sink()) for k, df in build().items()]
-    await_all(*queries)
+    drains = [start(df, settings[k], settings[k].sink()) for k, df in build().items()]
+    await_all(*drains)
+    for s, replay, drain in zip(settings.values(), replays, drains):
+        write_late_count(spark, s, replay, drain)
     parts = [spark.read.parquet(s.sink()) for s in settings.values()]
     out = parts[0]
     for p in parts[1:]:

@@ -3,12 +3,13 @@
 Each ``*_stream`` function builds the streaming DataFrame of one job from a
 stream of topic records (or typed log streams) and returns it unstarted; the
 ``run_*`` functions start it with :mod:`chainhunt.streaming.runner` settings.
-Sources are Parquet folders here; a Kafka source gives the same columns
-(``topic``, ``partition``, ``offset``, ``timestamp``, ``key``, ``value``) after a rename.
+Records come from any streaming source; :mod:`chainhunt.sources.kafka` maps Kafka's columns.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from chainhunt.functions.lookup import attribute
 from chainhunt.operators import alerts, chains, detectors
 from chainhunt.operators.analytics import metric_details
 from chainhunt.sources import sinks, topics
-from chainhunt.streaming.runner import JobSettings, drop_control, start_foreach, with_control
+from chainhunt.streaming.runner import JobSettings, drop_control, start, start_foreach, with_control
 
 
 def typed_topic(messages: DataFrame, topic: str, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
@@ -31,6 +32,12 @@ def quarantine(messages: DataFrame, topic_names: tuple[str, ...]) -> DataFrame:
     return topics.rejected_records(messages.where(F.col("topic").isin(*topic_names)))
 
 
+def start_quarantine(messages: DataFrame, topic_names: tuple[str, ...], settings: JobSettings):
+    """Set the rejected records of a job's topics aside, next to the job and with a checkpoint of their own."""
+    own = replace(settings, name=f"{settings.name}_quarantine", root=settings.sink("quarantine"))
+    return start(quarantine(messages, topic_names), own, own.sink())
+
+
 # --- stateless jobs -----------------------------------------------------------
 
 def instant_detection_stream(messages: DataFrame, intel: DataFrame, now: Column | None = None) -> DataFrame:

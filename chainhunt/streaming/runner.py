@@ -126,6 +126,15 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
+def write_late_count(spark: SparkSession, settings: JobSettings, *runs: StreamingQuery) -> None:
+    """Append how many rows these runs dropped as too late to the job's ``late_rows`` table.
+
+    Rows of one window and key that arrive together in a task count once.
+    """
+    late = sum(dropped_by_watermark(q) for q in runs)
+    spark.createDataFrame([(settings.name, late)], "job string, late_rows bigint").write.mode("append").parquet(settings.sink("late_rows"))
+
+
 def await_all(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()

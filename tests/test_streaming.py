@@ -89,3 +89,40 @@ def test_stream_dedup_keeps_late_first_copies(spark, tmp_path):
         web = spark.readStream.schema(schemas.WEB_LOGS).parquet(str(tmp_path / "in"))
         await_all(start(jobs.stream_dedup(web), settings, settings.sink()))
     assert sorted(r.url_path for r in spark.read.parquet(settings.sink()).collect()) == ["/new", "/old"]
+
+
+def test_jobs_keep_rejects_and_count_late_rows(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from chainhunt import schemas
+    from chainhunt.streaming import jobs
+    from chainhunt.streaming.runner import JobSettings, await_all, dropped_by_watermark, start
+
+    def message(offset, minute, path):
+        at = f"2026-02-09T10:{minute:02}:00Z"
+        record = {"timestamp": at, "source_ip": "192.0.2.1", "destination_hostname": "h", "request_method": "POST", "url_path": path}
+        return ("web-logs", 0, offset, dt.datetime(2026, 2, 9, 11, tzinfo=dt.timezone.utc), None, json.dumps(record) if path else "{")
+
+    # Made-up deliveries, each with a broken record; the second brings an attack that is 29 minutes late.
+    deliveries = [
+        [message(0, 0, "/ToolPane.aspx"), message(1, 30, "/home"), message(2, 0, None)],
+        [message(3, 1, "/ToolPane.aspx"), message(4, 45, "/ToolPane.aspx"), message(5, 0, None)],
+    ]
+    intel = spark.createDataFrame([("192.0.2.1", "Heron")], schemas.THREAT_INTEL)
+    windowed = JobSettings("windowed", str(tmp_path / "windowed"), watermark="10 minutes")
+    instant = JobSettings("instant", str(tmp_path / "instant"))
+    late = 0
+    for rows in deliveries:
+        spark.createDataFrame(rows, schemas.LOG_MESSAGES).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        messages = spark.readStream.schema(schemas.LOG_MESSAGES).parquet(str(tmp_path / "in"))
+        job = start(jobs.windowed_chain_stream(spark, messages, intel, windowed), windowed, windowed.sink())
+        await_all(job, jobs.start_quarantine(messages, ("web-logs",), windowed), jobs.instant_detection_job(spark, messages, intel, instant))
+        late += dropped_by_watermark(job)
+
+    assert [(r.window_time.minute, r.exploit_count) for r in spark.read.parquet(windowed.sink()).collect()] == [(1, 1)]
+    assert late == 1
+    for path in (windowed.sink("quarantine/sink"), instant.sink("quarantine")):
+        assert sorted(r.msg_offset for r in spark.read.parquet(path).collect()) == [2, 5]
+    for name in ("detections", "preview"):
+        assert spark.read.parquet(instant.sink(name)).count() == 3
