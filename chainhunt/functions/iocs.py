@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainhunt.functions.lookup import bounded_broadcast, known_hashes
+from chainhunt.functions.lookup import known_hashes
 from chainhunt.functions.rules import KEY_NAMES
 
 # Webshell page names: 'spinstall', any number of digits in any script, '.aspx',
@@ -29,7 +29,7 @@ DECODED_KEEP_CHARS = 500
 
 def with_hash_names(df: DataFrame, ioc_hashes: DataFrame, hash_col: str = "hash", out_col: str = "hash_name") -> DataFrame:
     """Attach the webshell name of a known hash, matched on the lower-cased hash."""
-    names = bounded_broadcast(
+    names = (
         known_hashes(ioc_hashes).select(F.col("file_hash").alias("_ioc_hash"), F.col("webshell_name").alias(out_col))
     )
     return df.join(names, F.lower(df[hash_col]) == names["_ioc_hash"], "left").drop("_ioc_hash")

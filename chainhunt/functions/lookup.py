@@ -1,29 +1,14 @@
-"""Small reference tables (threat intel, known hashes) and size-checked broadcasts."""
+"""Reference tables: threat intel and known hashes.
+
+Spark broadcasts one in a join while its size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, and shuffles a larger one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped to every executor. Intel lists
-# and hash lists are far below this; a bigger table falls back to a shuffle join.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the planner picks a shuffle join (with AQE skew handling).
-    Streaming DataFrames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def actor_lookup(intel: DataFrame) -> DataFrame:
     """One actor per intel address; repeated entries collapse to one row.
 
@@ -45,14 +30,12 @@ def known_hashes(ioc_hashes: DataFrame) -> DataFrame:
 def attribute(df: DataFrame, intel: DataFrame, ip_col: str = "source_ip", out_col: str = "threat_actor") -> DataFrame:
     """Attach the actor of the exactly matching intel address, else 'Unknown'.
 
-    A broadcast left join on the address: the event side is never shuffled and
-    a hot address (a crawler, a noisy attacker) costs nothing extra.
+    A left join on the address. While the list is small enough to broadcast, events
+    are not shuffled and a hot address (a crawler, a noisy attacker) costs nothing extra.
     """
     from chainhunt.functions.rules import UNKNOWN_ACTOR
 
-    lookup = bounded_broadcast(
-        actor_lookup(intel).select(F.col("source_ip").alias("_intel_ip"), F.col("threat_actor").alias("_intel_actor"))
-    )
+    lookup = actor_lookup(intel).select(F.col("source_ip").alias("_intel_ip"), F.col("threat_actor").alias("_intel_actor"))
     joined = df.join(lookup, df[ip_col] == lookup["_intel_ip"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_intel_actor"), F.lit(UNKNOWN_ACTOR))).drop(
         "_intel_ip", "_intel_actor"

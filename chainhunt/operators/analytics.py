@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainhunt.functions import rules
-from chainhunt.functions.lookup import actor_lookup, attribute, bounded_broadcast
+from chainhunt.functions.lookup import actor_lookup, attribute
 from chainhunt.operators.chains import evidence_stream, hits_of
 from chainhunt.operators.filters import filter_c2, filter_exploits, filter_webshells
 
@@ -69,7 +69,7 @@ def analytics_output(activity: DataFrame) -> DataFrame:
 
 def actor_campaigns(web: DataFrame, intel: DataFrame) -> DataFrame:
     """Per known actor over the whole log: requests, hosts, addresses, active span."""
-    lookup = bounded_broadcast(actor_lookup(intel))
+    lookup = actor_lookup(intel)
     hits = filter_exploits(web).join(lookup, "source_ip", "inner")
     return hits.groupBy("threat_actor").agg(
         F.count(F.lit(1)).alias("exploit_requests"),
@@ -96,7 +96,7 @@ def source_ip_summary(web: DataFrame, intel: DataFrame) -> DataFrame:
 
 def unattributed_exploit_sources(web: DataFrame, intel: DataFrame) -> DataFrame:
     """Exploit sources missing from the intel list: candidates for new entries."""
-    lookup = bounded_broadcast(actor_lookup(intel).select("source_ip"))
+    lookup = actor_lookup(intel).select("source_ip")
     hits = filter_exploits(web).where(F.col("source_ip").isNotNull()).join(lookup, "source_ip", "left_anti")
     return hits.groupBy("source_ip").agg(
         F.count(F.lit(1)).alias("exploit_requests"),
@@ -109,7 +109,7 @@ def unattributed_exploit_sources(web: DataFrame, intel: DataFrame) -> DataFrame:
 def intel_coverage(web: DataFrame, intel: DataFrame) -> DataFrame:
     """Every intel address and how it showed up in the logs, unseen ones included."""
     lookup = actor_lookup(intel)
-    seen = web.join(bounded_broadcast(lookup.select("source_ip")), "source_ip", "left_semi").groupBy("source_ip").agg(
+    seen = web.join(lookup.select("source_ip"), "source_ip", "left_semi").groupBy("source_ip").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(rules.is_exploit()).alias("exploit_requests"),
         F.min("timestamp").alias("first_seen"),
@@ -240,21 +240,29 @@ def host_day_risk(
 def chain_iocs_by_host(chains: DataFrame) -> DataFrame:
     """All indicators seen on each host, merged from its chains' documents.
 
-    One aggregation: distinct indicator lists are collected per host (few, since
-    a host repeats the same indicators) and flattened into a sorted distinct union.
+    Every indicator is a row of its own before the aggregation, so each task and
+    host hold distinct indicators only, not the lists of all chains.
     """
     doc = F.from_json(
         "ioc_context", "webshells ARRAY<STRING>, suspicious_paths ARRAY<STRING>, c2_indicators ARRAY<STRING>, key_theft BOOLEAN"
     )
     parsed = chains.select("hostname", "risk_score", doc.alias("doc"))
 
-    def merged(field: str):
-        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.col(f"doc.{field}")))))
+    def entries(kind: str):
+        values = F.coalesce(F.col(f"doc.{kind}"), F.array().cast("array<string>"))
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
 
-    return parsed.groupBy("hostname").agg(
-        F.count(F.lit(1)).alias("chains"),
+    # A chain without indicators keeps one row, without a position.
+    listed = parsed.select("hostname", "risk_score", "doc.key_theft", F.posexplode_outer(
+        F.concat(entries("webshells"), entries("c2_indicators"))).alias("place", "ioc"))
+
+    def merged(kind: str):
+        return F.array_sort(F.collect_set(F.when(F.col("ioc.kind") == kind, F.col("ioc.value"))))
+
+    return listed.groupBy("hostname").agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("chains"),
         merged("webshells").alias("webshells"),
         merged("c2_indicators").alias("c2_indicators"),
-        F.coalesce(F.bool_or("doc.key_theft"), F.lit(False)).alias("key_theft"),
+        F.coalesce(F.bool_or("key_theft"), F.lit(False)).alias("key_theft"),
         F.max("risk_score").alias("max_risk_score"),
     )

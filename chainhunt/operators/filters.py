@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainhunt.functions import rules
-from chainhunt.functions.lookup import bounded_broadcast, known_hashes
+from chainhunt.functions.lookup import known_hashes
 
 
 def flag_exploit_requests(web: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def filter_exploits(web: DataFrame) -> DataFrame:
 
 def with_known_hash_flag(files: DataFrame, ioc_hashes: DataFrame, out_col: str = "_known_hash") -> DataFrame:
     """Attach a flag telling whether ``file_hash`` equals a known hash exactly."""
-    hashes = bounded_broadcast(
+    hashes = (
         known_hashes(ioc_hashes).select(F.col("file_hash").alias("_kh"), F.lit(True).alias(out_col))
     )
     return files.join(hashes, files["file_hash"] == hashes["_kh"], "left").drop("_kh")
