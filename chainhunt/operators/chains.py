@@ -60,10 +60,11 @@ def attack_chains(
 HIT_KINDS = ("exploit", "webshell", "key_theft", "c2")
 
 
-def evidence_stream(web: DataFrame, files: DataFrame, process: DataFrame, network: DataFrame, ioc_hashes: DataFrame) -> DataFrame:
+def evidence_stream(web: DataFrame, files: DataFrame, process: DataFrame, network: DataFrame, ioc_hashes: DataFrame,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """The four log streams in one shape, each row tagged with its kind and hit flag.
 
-    Columns: kind, timestamp, hostname, hit, source_ip, path, hash, command, url.
+    Columns: kind, timestamp, hostname, hit, source_ip, path, hash, command, url, and those to ``keep``.
     Rows are not filtered here, so on a stream one watermark over the union
     advances with all traffic and an idle source holds nothing back.
     """
@@ -71,22 +72,22 @@ def evidence_stream(web: DataFrame, files: DataFrame, process: DataFrame, networ
     w = web.select(
         F.lit("exploit").alias("kind"), "timestamp", F.col("destination_hostname").alias("hostname"),
         rules.is_exploit().alias("hit"), "source_ip",
-        null.alias("path"), null.alias("hash"), null.alias("command"), null.alias("url"),
+        null.alias("path"), null.alias("hash"), null.alias("command"), null.alias("url"), *keep,
     )
     fl = with_known_hash_flag(files, ioc_hashes).select(
         F.lit("webshell").alias("kind"), "timestamp", "hostname",
         F.coalesce(rules.is_webshell_drop(F.col("_known_hash")), F.lit(False)).alias("hit"), null.alias("source_ip"),
-        F.col("file_name").alias("path"), F.col("file_hash").alias("hash"), null.alias("command"), null.alias("url"),
+        F.col("file_name").alias("path"), F.col("file_hash").alias("hash"), null.alias("command"), null.alias("url"), *keep,
     )
     p = process.select(
         F.lit("key_theft").alias("kind"), "timestamp", "hostname",
         F.coalesce(rules.is_key_theft(), F.lit(False)).alias("hit"), null.alias("source_ip"),
-        null.alias("path"), null.alias("hash"), F.col("command_line").alias("command"), null.alias("url"),
+        null.alias("path"), null.alias("hash"), F.col("command_line").alias("command"), null.alias("url"), *keep,
     )
     n = network.select(
         F.lit("c2").alias("kind"), "timestamp", "hostname",
         F.coalesce(rules.is_c2(), F.lit(False)).alias("hit"), null.alias("source_ip"),
-        null.alias("path"), null.alias("hash"), null.alias("command"), F.col("remote_address").alias("url"),
+        null.alias("path"), null.alias("hash"), null.alias("command"), F.col("remote_address").alias("url"), *keep,
     )
     return w.unionByName(fl).unionByName(p).unionByName(n)
 
@@ -101,18 +102,20 @@ def _count_kind(kind: str) -> Column:
 
 
 def correlate(
-    hits: DataFrame, intel: DataFrame, ioc_hashes: DataFrame, now: Column | None, duration: str, keep_window: bool = False
+    hits: DataFrame, intel: DataFrame, ioc_hashes: DataFrame, now: Column | None, duration: str, keep_window: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Aggregate tagged hits per window and host into scored chains (one shuffle).
 
     ``keep_window`` adds the window struct, for jobs that aggregate the chains again.
+    ``by`` names further columns of the hits, each of whose values gets chains of its own.
     """
     attributed = attribute(hits, intel)
     named = iocs.with_hash_names(attributed, ioc_hashes, "hash", "_hash_name")
     path, hash_, name = F.col("path"), F.col("hash"), F.col("_hash_name")
     is_exploit = F.col("kind") == "exploit"
     prepared = named.select(
-        "kind", "timestamp", "hostname",
+        "kind", "timestamp", "hostname", *by,
         F.when(is_exploit, F.col("source_ip")).alias("exploit_ip"),
         F.when(is_exploit & rules.is_known_actor(), F.col("threat_actor")).alias("known_actor"),
         # The indicators of one record: up to three webshell entries, one C2 entry.
@@ -122,7 +125,7 @@ def correlate(
         F.when(F.col("url").contains(iocs.C2_TUNNEL_NAME), F.col("url")).alias("c2_ioc"),
         iocs.key_theft_indicator(path, F.col("command")).alias("kt_ioc"),
     )
-    g = prepared.groupBy(F.window("timestamp", duration).alias("window"), "hostname").agg(
+    g = prepared.groupBy(F.window("timestamp", duration).alias("window"), "hostname", *by).agg(
         _count_kind("exploit").alias("exploit_count"),
         _count_kind("webshell").alias("webshell_count"),
         _count_kind("key_theft").alias("key_theft_count"),
@@ -139,6 +142,7 @@ def correlate(
     webshells = F.array_sort(F.array_union(F.array_union(F.col("ws1"), F.col("ws2")), F.col("ws3")))
     return g.select(
         *(["window"] if keep_window else []),
+        *by,
         F.col("window.end").alias("window_time"),
         "hostname",
         F.coalesce(F.col("known_actor"), F.lit(rules.UNKNOWN_ACTOR)).alias("threat_actor"),
@@ -171,3 +175,28 @@ def correlated_attack_chains(
     """
     evidence = evidence_stream(web, files, process, network, ioc_hashes)
     return correlate(hits_of(evidence, watermark), intel, ioc_hashes, now, duration)
+
+
+def late_chain_corrections(
+    web: DataFrame, files: DataFrame, process: DataFrame, network: DataFrame, intel: DataFrame, ioc_hashes: DataFrame,
+    allowance_seconds: int = 10, arrival: str = "msg_time",
+) -> DataFrame:
+    """Chains that a live job got wrong because records came late, as they should have been.
+
+    The typed logs carry their time of ``arrival``. A live job sees what arrives within
+    ``allowance_seconds`` of the end of its minute. ``kind`` tells whether the live chain
+    is 'missing' or 'changed'; chains that agree give no row. Every hit counts for the
+    full chains and, if in time, for the live ones, so the logs are read and grouped once.
+    """
+    minute = 60_000_000
+    closes = (F.floor(F.unix_micros("timestamp") / F.lit(minute)) + 1) * minute + allowance_seconds * 1_000_000
+    in_time = F.unix_micros(arrival) <= closes
+    hits = hits_of(evidence_stream(web, files, process, network, ioc_hashes, keep=(arrival,)))
+    views = F.when(in_time, F.array(F.lit("full"), F.lit("live"))).otherwise(F.array(F.lit("full")))
+    both = correlate(hits.withColumn("view", F.explode(views)), intel, ioc_hashes, None, MINUTE, by=("view",))
+    result = ("threat_actor", "risk_score", "exploit_count", "webshell_count", "key_theft_count", "c2_count", "source_ips", "ioc_context")
+    paired = both.groupBy("window_time", "hostname").agg(
+        *[F.max(F.when(F.col("view") == view, F.struct(*result))).alias(view) for view in ("full", "live")])
+    return paired.where(~F.col("full").eqNullSafe(F.col("live"))).select(
+        "window_time", "hostname", F.when(F.col("live").isNull(), "missing").otherwise("changed").alias("kind"),
+        F.col("live.risk_score").alias("live_risk_score"), "full.*")

@@ -63,3 +63,21 @@ def sessionize(
         *[F.sum(n).cast("long").alias(n) for n in measures],
     )
     return out.drop("_session")
+
+
+def with_session_start(df: DataFrame, key: str, gap_seconds: int, ts: str = "timestamp", bucket_seconds: int = 3600) -> DataFrame:
+    """Each row with the ``session_start`` of its session, as :func:`sessionize` cuts them.
+
+    Works in time buckets in the same way. ``key`` and ``ts`` must not be NULL.
+    """
+    gap = gap_seconds * 1_000_000
+    timed = df.withColumn("_t", F.unix_micros(ts)).withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
+    inside = Window.partitionBy(key, "_bucket").orderBy("_t")
+    begins = F.when(F.coalesce(F.col("_t") - F.lag("_t").over(inside) >= gap, F.lit(True)), F.col("_t"))
+    pieces = timed.withColumn("_begins", begins).withColumn("_piece", F.last("_begins", ignorenulls=True).over(inside))
+    ends = pieces.groupBy(key, "_piece").agg(F.max("_t").alias("_end"))
+    along = Window.partitionBy(key).orderBy("_piece")
+    begins = F.when(F.coalesce(F.col("_piece") - F.lag("_end").over(along) >= gap, F.lit(True)), F.col("_piece"))
+    starts = ends.withColumn("_begins", begins).select(
+        key, "_piece", F.timestamp_micros(F.last("_begins", ignorenulls=True).over(along)).alias("session_start"))
+    return pieces.join(starts, [key, "_piece"]).select(*df.columns, "session_start")

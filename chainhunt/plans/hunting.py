@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainhunt.operators import ancestry, approx, hunting
+from chainhunt.operators import ancestry, approx, hunting, incidents
+from chainhunt.plans import batch
 from chainhunt.sources.tables import LogTables
 
 
@@ -61,3 +62,31 @@ def approx_heavy_paths(spark: SparkSession, folder: str) -> DataFrame:
 def process_ancestry(spark: SparkSession, folder: str) -> DataFrame:
     """Processes descended from the web server worker, with their depth."""
     return ancestry.process_ancestry(LogTables(spark, folder).process_events)
+
+
+def webshell_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dropped webshell page and the requests for it since."""
+    t = LogTables(spark, folder)
+    return incidents.webshell_use(t.web_logs, t.file_events, t.ioc_hashes)
+
+
+def c2_beacons(spark: SparkSession, folder: str) -> DataFrame:
+    """How regularly each host contacts each remote end."""
+    return incidents.c2_beacons(LogTables(spark, folder).network_connections)
+
+
+def exploit_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Disguised names of the exploited page that the detection rule misses."""
+    t = LogTables(spark, folder)
+    return incidents.exploit_blind_spots(t.web_logs, t.threat_intel)
+
+
+def cross_host_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Exploit requests of the whole farm merged into incidents."""
+    t = LogTables(spark, folder)
+    return incidents.cross_host_incidents(t.web_logs, t.threat_intel)
+
+
+def host_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change of each host's highest correlated risk score."""
+    return incidents.host_risk_trend(batch.correlated_attack_chains(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainhunt import schemas
 from chainhunt.functions import rules
-from chainhunt.operators import filters, quality
+from chainhunt.operators import chains, filters, quality
 from chainhunt.plans import batch
 from chainhunt.session import work_dir
 from chainhunt.sources import sinks, topics
@@ -129,7 +129,13 @@ def chain_records_json(spark: SparkSession, folder: str) -> DataFrame:
     records is the one the rows carry), written as the sink's records, and the
     written folder is returned.
     """
-    chains = batch.correlated_attack_chains(spark, folder)
     out = work_dir(spark, "chain_records")
-    sinks.chain_records(chains).write.mode("overwrite").parquet(out)
+    sinks.chain_records(batch.correlated_attack_chains(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def late_chain_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains that live correlation got wrong because topic records came late."""
+    t = LogTables(spark, folder)
+    logs = [topics.scan_topic(t.log_messages, topic, keep=("msg_time",)) for topic in ("web-logs", "file-events", "process-events", "network-connections")]
+    return chains.late_chain_corrections(*logs, t.threat_intel, t.ioc_hashes)

@@ -48,9 +48,9 @@ def _loose(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields] + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
-def parse_value(value: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Return (typed struct, rejection reason or NULL) for a JSON text column."""
-    typed = F.from_json(value, _with_corrupt(schema), JSON_OPTIONS)
+def parse_value(value: Column, schema: T.StructType, typed: Column | None = None) -> tuple[Column, Column]:
+    """Return (typed struct, rejection reason or NULL) for a JSON text column, which may be ``typed`` already."""
+    typed = F.from_json(value, _with_corrupt(schema), JSON_OPTIONS) if typed is None else typed
     loose = F.from_json(value, _loose(schema), JSON_OPTIONS)
     # The JSON reader ignores what follows an object and takes a number for a time.
     empty = value.isNull() | ~value.rlike(r"^\s*\{[\s\S]*\}\s*$")
@@ -69,9 +69,14 @@ def parse_value(value: Column, schema: T.StructType) -> tuple[Column, Column]:
 
 
 def classify(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Messages with ``_rec`` (typed record) and ``_reason`` (NULL when accepted)."""
-    typed, reason = parse_value(F.col("value"), schema)
-    return messages.withColumn("_rec", typed).withColumn("_reason", reason)
+    """Messages with ``_rec`` (typed record) and ``_reason`` (NULL when accepted).
+
+    The typed record comes out of an ``explode``, through which Spark moves no filter,
+    so that filters on it don't parse the value again.
+    """
+    typed, _ = parse_value(F.col("value"), schema)
+    parsed = messages.select("*", F.explode(F.array(typed)).alias("_rec"))
+    return parsed.withColumn("_reason", parse_value(F.col("value"), schema, F.col("_rec"))[1])
 
 
 def scan_topic(messages: DataFrame, topic: str, schema: T.StructType | None = None, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
