@@ -65,7 +65,7 @@ def fold(key: str, folds: int) -> Column:
 def toxicity_examples(docs: DataFrame, labels: DataFrame) -> toxicity.Examples:
     """Index of the labelled documents outside fold 0 of 5, which is held out."""
     known = labels.where((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit_examples(docs, docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit_examples(docs, known)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

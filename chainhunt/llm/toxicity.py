@@ -109,19 +109,23 @@ def telling_stems(examples: DataFrame, toxic: int, other: int, least_z: float =
     return np.sort(found.select("stem").toPandas()["stem"].to_numpy(np.int64).view(np.uint64))
 
 
-def fit_examples(docs: DataFrame, labelled: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
+def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
                  max_examples: int = MAX_EXAMPLES) -> Examples:
-    """Index labelled texts; word weights come from all of ``docs``.
+    """Index the labelled texts of ``docs``; word weights come from all of them.
 
-    ``labelled`` has key, text and a label of 1 or 0; other labels and null texts are
-    left out, and equal texts count once, with their commonest label. At most
+    ``labels`` has the key and a label of 1 or 0; other labels and null texts are left
+    out, and equal texts count once, with their commonest label. At most
     ``max_examples`` of them, chosen by a hash of the text, are used, so the index has a
     bounded size. Without toxic examples every text gets the same low score.
+
+    Only keys and hashes are shuffled to choose the examples, whose bounded list then
+    picks their texts out of the documents.
     """
-    votes = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).groupBy(F.xxhash64(text).alias("_hash")).agg(
-        F.min(key).alias("_key"), F.avg(label).alias("_mean"))
-    chosen = votes.orderBy("_hash").limit(max_examples).select("_key", (F.col("_mean") >= 0.5).cast("int").alias("_toxic"))
-    examples = labelled.join(chosen, labelled[key] == F.col("_key")).select(F.col("_key"), F.col("_toxic"), F.col(text).alias("_text")).dropDuplicates(["_key"]).persist()
+    hashed = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
+    votes = hashed.drop("_text").join(labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_id"), F.col(label).alias("_label")), "_id")
+    votes = votes.groupBy("_hash").agg(F.min("_id").alias("_id"), F.avg("_label").alias("_mean"))
+    chosen = votes.orderBy("_hash").limit(max_examples).select("_id", "_hash", (F.col("_mean") >= 0.5).cast("int").alias("_toxic"))
+    examples = hashed.join(F.broadcast(chosen), ["_id", "_hash"]).select(F.col("_id").alias("_key"), "_toxic", "_text").dropDuplicates(["_key"]).persist()
     sizes = examples.groupBy("_toxic").count().toPandas().set_index("_toxic")["count"]
     toxic, all_ = int(sizes.get(1, 0)), int(sizes.sum())
     vocabulary = telling_stems(examples, toxic, all_ - toxic)
