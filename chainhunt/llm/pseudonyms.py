@@ -19,7 +19,8 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,24}",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
-    "date": r"(?<![0-9A-Za-z./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9A-Za-z]|[-/.][0-9])",
+    "date": r"(?<![0-9A-Za-z./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})"
+            r"(?:(?=T[0-9]{2})|(?![0-9A-Za-z]|[-/.][0-9]))",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z]|-[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,5}\)|[0-9]{1,5})(?:[\x20.-]?[0-9]{2,5}){1,4}"
@@ -41,6 +42,20 @@ def _numbered(patterns: dict[str, str]) -> str:
 
 ANY = _numbered(PATTERNS)
 
+# Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# Usual layouts of the numbers that carry check digits, wherever a group of characters begins.
+LAYOUTS = {
+    "iban": ("|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+                      for n, names in IBAN_LENGTHS.items()),),
+    "card": (r"[0-9]{4}(?:[\x20-]?[0-9]{4}){3}", r"[0-9]{4}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5}", r"[0-9]{4}[\x20-]?[0-9]{6}[\x20-]?[0-9]{4}",
+             r"[0-9]{4}(?:[\x20-]?[0-9]{3}){3}"),
+}
+
 
 def let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once."""
@@ -118,6 +133,10 @@ def _email(text: Column, key: str) -> Column:
                     F.substring(_digest(key, F.lit("domain"), F.element_at(parts, 2)), 1, 8), F.lit(".example"))
 
 
+def _valid_iban(text: Column) -> Column:
+    return let(F.replace(text, F.lit(" "), F.lit("")), lambda plain: _mod97(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4))) == 1)
+
+
 def _iban(text: Column, key: str) -> Column:
     """Permute up to 16 trailing digits of the account and compute the check digits anew."""
     def build(plain: Column) -> Column:
@@ -126,10 +145,7 @@ def _iban(text: Column, key: str) -> Column:
         return let(F.concat(head, permute_digits(tail, F.lit("iban"), key)), lambda account: F.concat(
             F.substring(plain, 1, 2), F.lpad((98 - _mod97(F.concat(account, F.substring(plain, 1, 2), F.lit("00")))).cast("string"), 2, "0"), account))
 
-    def valid(plain: Column) -> Column:
-        return _mod97(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4))) == 1
-
-    return let(F.replace(text, F.lit(" "), F.lit("")), lambda plain: F.when(valid(plain), _refill(text, build(plain))))
+    return let(F.replace(text, F.lit(" "), F.lit("")), lambda plain: F.when(_valid_iban(plain), _refill(text, build(plain))))
 
 
 def _ip(text: Column, key: str) -> Column:
@@ -189,6 +205,10 @@ def _ssn(text: Column, key: str) -> Column:
     return F.when(valid, let(feistel(index, F.lit(898 * 99).cast("long"), F.lit(9999).cast("long"), F.lit("ssn"), key), write))
 
 
+def _valid_card(text: Column) -> Column:
+    return _luhn(F.regexp_replace(text, "[^0-9]", "")) % 10 == 0
+
+
 def _card(text: Column, key: str) -> Column:
     """Keep the first digit, permute the others and compute the Luhn digit anew."""
     def build(plain: Column) -> Column:
@@ -196,7 +216,7 @@ def _card(text: Column, key: str) -> Column:
         return let(F.concat(F.substring(plain, 1, 1), middle), lambda body: F.concat(
             body, ((10 - _luhn(F.concat(body, F.lit("0"))) % 10) % 10).cast("string")))
 
-    return let(F.regexp_replace(text, "[^0-9]", ""), lambda plain: F.when(_luhn(plain) % 10 == 0, _refill(text, build(plain))))
+    return let(F.regexp_replace(text, "[^0-9]", ""), lambda plain: F.when(_valid_card(plain), _refill(text, build(plain))))
 
 
 def _phone(text: Column, key: str) -> Column:
@@ -208,6 +228,29 @@ def _phone(text: Column, key: str) -> Column:
 WRITERS = {"email": _email, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
+def _checked_numbers(text: Column) -> Column:
+    """Account and card numbers in ``text`` whose check digits are right, longest first.
+
+    A number may stand next to other digits or capitals (an expiry date, a bank code), so
+    besides the longest matches, the usual layouts are tried from every group on.
+    """
+    found = []
+    for kind, valid in (("iban", _valid_iban), ("card", _valid_card)):
+        longest = F.filter(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda hit: hit.rlike(f"^(?:{PATTERNS[kind]})$"))
+        inner = [F.regexp_extract_all(text, F.lit(f"(?<![0-9A-Za-z])(?=({p})(?![0-9A-Za-z]))"), F.lit(1)) for p in LAYOUTS[kind]]
+        numbers = F.filter(F.array_distinct(F.concat(longest, *inner)), valid)
+        found.append(F.when(text.rlike(PATTERNS[kind]), numbers).otherwise(F.array().cast("array<string>")))
+    by_length = F.array_sort(F.transform(F.concat(*found), lambda n: F.struct((-F.length(n)).alias("order"), n.alias("number"))))
+    return F.transform(by_length, lambda n: n["number"])
+
+
+def _scan_pattern(numbers: Column) -> Column:
+    """Pattern for all kinds that takes only these account and card numbers, so that a wrong one hides nothing inside it."""
+    rest = _numbered({kind: p for kind, p in PATTERNS.items() if kind not in ("email", *LAYOUTS)})
+    checked = F.when(F.size(numbers) > 0, F.concat(F.lit("(?<![0-9A-Za-z])(?:"), F.array_join(numbers, "|"), F.lit(")(?![0-9A-Za-z])|"))).otherwise("")
+    return F.concat(F.lit(PATTERNS["email"] + "|"), checked, F.lit(rest))
+
+
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in ``text`` and add ``personal``: what was replaced, as array<struct<kind, pseudonym>>.
 
@@ -228,10 +271,11 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     whole = F.col(text)
     some = whole.rlike("[0-9@]") & whole.rlike(ANY)
-    out = docs.withColumn("_found", F.when(some, F.transform(F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)), replaced)))
-    turns = F.arrays_zip(F.split(whole, ANY, -1).alias("gap"), F.col("_found").alias("found"))
+    out = docs.withColumn("_numbers", F.when(some, _checked_numbers(whole))).withColumn("_pattern", F.when(some, _scan_pattern(F.col("_numbers"))))
+    out = out.withColumn("_found", F.transform(F.regexp_extract_all(whole, F.col("_pattern"), F.lit(0)), replaced))
+    turns = F.arrays_zip(F.split(whole, F.col("_pattern"), -1).alias("gap"), F.col("_found").alias("found"))
     joined = F.array_join(F.transform(turns, lambda t: F.concat(t["gap"], F.coalesce(
         t["found"]["new"]["pseudonym"], t["found"]["hit"], F.lit("")))), "")
     personal = F.transform(F.filter("_found", lambda f: f["new"].isNotNull()), lambda f: f["new"])
     return (out.withColumn("personal", F.coalesce(personal, F.array().cast("array<struct<kind:string,pseudonym:string>>")))
-            .withColumn(text, F.when(F.size("personal") > 0, joined).otherwise(whole)).drop("_found"))
+            .withColumn(text, F.when(F.size("personal") > 0, joined).otherwise(whole)).drop("_numbers", "_pattern", "_found"))

@@ -110,6 +110,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"\+1 \(988\) \d{3}-\d{4}", got[n + 5].text) and got[n + 5].text != rows[n + 5]
 
 
+def test_pseudonyms_beside_other_digits_and_capitals(spark):
+    # Personal data below is made up for this test.
+    card, iban = "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"
+    rows = [f"{card} 12/25", f"{card} 123", f"no. 1235 {card}", f"{card} 555-123-4567", f"{iban} BIC ABCDATWW", "born 1990-03-04T10:00", f"{card} 12/25/1990",
+            "3782 822463 10005 1234", f"{card} 5500-0000-0000-0004"]
+    secret = [[card], [card], [card], [card, "555-123-4567"], [iban], ["1990-03-04"], [card, "12/25/1990"], ["3782 822463 10005"], [card, "5500-0000-0000-0004"]]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(texts(spark, rows), "test key").collect()}
+    for i, parts in enumerate(secret):
+        assert len(got[i].personal) == len(parts) and not any(p in got[i].text for p in parts), got[i]
+        assert re.sub("[0-9]", "0", got[i].text) == re.sub("[0-9]", "0", rows[i])
+    assert got[0].text.endswith(" 12/25") and got[4].text.endswith(" BIC ABCDATWW") and got[5].text.endswith("T10:00")
+
+
 @pytest.mark.parametrize("left, right", [(9, 13), (10, 100)])
 def test_feistel_is_a_permutation(spark, left, right):
     value = pseudonyms.feistel(F.col("id"), F.lit(left).cast("long"), F.lit(right).cast("long"), F.lit("test"), "key")
