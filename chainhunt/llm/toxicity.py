@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the TF-IDF cosine over the word stems that tell toxic examples
-from others. An inverted index with the highest weight of each block of examples
-finds the exact nearest ones without scoring all, and their labels vote, weighted
-by similarity. The words in common and the examples themselves are the evidence.
+Texts are compared by the TF-IDF cosine over all their words, where words that are
+commoner among toxic examples than among others weigh more. An inverted index with
+the highest weight of each block of examples finds the exact nearest ones without
+scoring all, and their labels vote, weighted by closeness. The words in common and
+the examples themselves are the evidence.
 """
 
 from __future__ import annotations
@@ -17,96 +18,87 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainhunt.llm.words import places, word_slices
+from chainhunt.llm.words import Words, places, word_slices
 
-# Labelled examples that the index may hold, and word stems that it may compare.
+# Labelled examples that the index may hold.
 MAX_EXAMPLES = 20_000
-MAX_STEMS = 2_000
-# Bytes of a word that count: endings vary, and rude words are built from few stems.
-STEM = 4
 BLOCK = 128
 
 
-def _stem_counts(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]]:
-    """For runs of texts: text, stem and count of each stem of the sorted ``vocabulary``, and a word that has it."""
-    for at, _, words in word_slices(texts, punctuation=False, stem=STEM):
-        stem, known = places(vocabulary, words.hashes)
-        pairs, one, n = np.unique(words.owner()[known] * max(len(vocabulary), 1) + stem[known], return_index=True, return_counts=True)
-        shown = [words.text(i).decode(errors="replace") for i in np.flatnonzero(known)[one]]
-        yield at + pairs // max(len(vocabulary), 1), pairs % max(len(vocabulary), 1), n, shown
+def _word_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, Words]]:
+    """For runs of texts: first text, number of texts, then text (from 0), hash, count and one place of each distinct word, and the words."""
+    for at, to, words in word_slices(texts, punctuation=False):
+        owner, hashes = words.owner(), words.hashes
+        order = np.lexsort((hashes, owner))
+        owner, hashes = owner[order], hashes[order]
+        new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))) if len(order) else order
+        yield at, to - at, owner[new], hashes[new], np.diff(np.append(new, len(order))), order[new], words
+
+
+def _ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each ``first`` up to its ``end``, and the range that each belongs to."""
+    n = end - first
+    return np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n), np.repeat(np.arange(len(n)), n)
 
 
 @dataclass
 class Examples:
     """The index: examples by word, in blocks, with the highest weight of each word and block."""
 
-    vocabulary: np.ndarray  # sorted stem hashes
-    idf: np.ndarray
-    toxic: np.ndarray  # of each example with any of the stems
+    vocabulary: np.ndarray  # sorted hashes of all words of the examples
+    rarity: np.ndarray  # weight of each word, and last that of a word in no example
+    lean: np.ndarray  # factor of each word by how much commoner it is among toxic examples, from 1
+    toxic: np.ndarray
     ids: np.ndarray
     first: np.ndarray  # postings of word w: first[w] to first[w + 1], by example
     example: np.ndarray
     weight: np.ndarray
-    block_max: np.ndarray  # words x blocks
-    prior: float  # share of toxic ones among examples without any of the stems
-
-    def weights(self, word: np.ndarray, count: np.ndarray) -> np.ndarray:
-        w = (1 + np.log(count)) * self.idf[word]
-        return w / np.sqrt((w * w).sum())
-
-    def nearest(self, word: np.ndarray, count: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    run: np.ndarray  # runs of postings of word w that lie in one block: run[w] to run[w + 1]
+    start: np.ndarray  # postings of run r: start[r] to start[r + 1]
+    block: np.ndarray
+    block_max: np.ndarray
+    prior: float  # share of toxic examples
+
+    def has(self, word: int, examples: np.ndarray) -> bool:
+        """Whether any of the examples has the word."""
+        own = self.example[self.first[word]:self.first[word + 1]]
+        return bool((own[np.minimum(np.searchsorted(own, examples), len(own) - 1)] == examples).any())
+
+    def weights(self, word: np.ndarray, count: np.ndarray, unseen: np.ndarray | None = None) -> np.ndarray:
+        """Weights of a text's words; ``unseen`` are the counts of its words that are in no example, which add to its length."""
+        w = (1 + np.log(count)) * self.rarity[word] * self.lean[word]
+        other = 0 if unseen is None else (((1 + np.log(unseen)) * self.rarity[-1]) ** 2).sum()
+        return w / np.sqrt((w * w).sum() + other)
+
+    def nearest(self, word: np.ndarray, count: np.ndarray, k: int, unseen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine (ties: smaller id) and their cosines."""
-        query = self.weights(word, count)
-        bound = query @ self.block_max[word]
+        query = self.weights(word, count, unseen)
+        run, of = _ranges(self.run[word], self.run[word + 1])
+        block, part = self.block[run], query[of]
+        bound = np.bincount(block, part * self.block_max[run], minlength=len(self.ids) // BLOCK + 1)
         best, scores = np.zeros(0, np.int64), np.zeros(0)
-        lists = [(self.example[self.first[w]:self.first[w + 1]], self.weight[self.first[w]:self.first[w + 1]]) for w in word]
-        order = np.argsort(-bound, kind="stable")
-        step = 8  # blocks are opened a few at a time, highest bound first
-        for at in range(0, len(order), step):
-            blocks = order[at:at + step]
-            if bound[blocks[0]] <= 0 or len(scores) >= k and bound[blocks[0]] < scores[k - 1] - 1e-9:
-                break
-            for b in blocks:
-                total = np.zeros(BLOCK)
-                for q, (example, weight) in zip(query, lists):
-                    lo, hi = np.searchsorted(example, (b * BLOCK, (b + 1) * BLOCK))
-                    total[example[lo:hi] - b * BLOCK] += q * weight[lo:hi]
-                hit = np.flatnonzero(total > 0)
-                best, scores = np.append(best, hit + b * BLOCK), np.append(scores, total[hit])
-            keep = np.lexsort((self.ids[best], -np.round(scores, 12)))[:k]
+        leading = np.zeros(len(bound), bool)
+        leading[np.argsort(-bound, kind="stable")[:8]] = True
+        for blocks in (leading, ~leading):  # the best blocks first; of the others, only those that can still hold a nearer one
+            open_ = (blocks & (bound > 0) & (bound >= (scores[k - 1] - 1e-6 if len(scores) >= k else 0)))[block]
+            if 2 * open_.sum() > len(open_):  # whole postings are faster to add than most of their runs
+                cuts = list(zip(self.first[word].tolist(), self.first[word + 1].tolist()))
+                example, weight = (np.concatenate([a[lo:hi] for lo, hi in cuts]) for a in (self.example, self.weight))
+                total = np.bincount(example, weight * np.repeat(query.astype(np.float32), self.first[word + 1] - self.first[word]), minlength=len(self.ids))
+                total[best] = 0
+            else:
+                posting, at = _ranges(self.start[run[open_]], self.start[run[open_] + 1])
+                total = np.bincount(self.example[posting], part[open_][at] * self.weight[posting], minlength=len(self.ids))
+            least = np.partition(total, -k)[-k] if len(total) > k else 0
+            hit = np.flatnonzero((total > 0) & (total >= least - 1e-6))
+            best, scores = np.append(best, hit), np.append(scores, total[hit])
+            keep = np.lexsort((self.ids[best], -np.round(scores, 6)))[:k]
             best, scores = best[keep], scores[keep]
-        return best, scores
-
-
-def telling_stems(examples: DataFrame, toxic: int, other: int, least_z: float = 5.0, least_lift: float = 3.0, least_share: float = 0.01,
-                  most: int = MAX_STEMS) -> np.ndarray:
-    """Hashes of stems that occur in clearly more of the toxic examples than of the others.
-
-    A stem needs a two-proportion z of ``least_z``, ``least_lift`` times the share that it
-    has among the others, and ``least_share`` of the toxic examples (three at least), so
-    that neither common words nor those of a single text come in.
-    """
-    if not toxic or not other:
-        return np.zeros(0, np.uint64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            label = batch.column(1).to_numpy()
-            for at, _, words in word_slices(batch.column(2), punctuation=False, stem=STEM):
-                owner, stem = words.owner() + at, words.hashes
-                order = np.lexsort((stem, owner))
-                owner, stem = owner[order], stem[order]
-                new = np.append(True, (stem[1:] != stem[:-1]) | (owner[1:] != owner[:-1])) if len(stem) else np.zeros(0, bool)
-                stems, which = np.unique(stem[new], return_inverse=True)
-                a = np.bincount(which, label[owner[new]], minlength=len(stems))
-                b = np.bincount(which, minlength=len(stems)) - a
-                yield pa.RecordBatch.from_arrays([pa.array(stems.view(np.int64)), pa.array(a), pa.array(b.astype(float))], ["stem", "a", "b"])
-
-    seen = examples.mapInArrow(count, "stem long, a double, b double").groupBy("stem").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    p = (F.col("a") + F.col("b")) / (toxic + other)
-    z = (F.col("a") / toxic - F.col("b") / other) / F.sqrt(p * (1 - p) * (1 / toxic + 1 / other) + F.lit(1e-12))
-    found = seen.where((F.col("a") >= max(3, least_share * toxic)) & (z >= least_z) & (F.col("a") / toxic >= least_lift * F.col("b") / other)).orderBy(z.desc(), "stem").limit(most)
-    return np.sort(found.select("stem").toPandas()["stem"].to_numpy(np.int64).view(np.uint64))
+        if len(best) < k:  # the others have no word in common
+            other = np.setdiff1d(np.arange(len(self.ids)), best)
+            other = other[np.argsort(self.ids[other])][:k - len(best)]
+            best, scores = np.append(best, other), np.append(scores, np.zeros(len(other)))
+        return best, np.minimum(scores, 1)
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
@@ -116,7 +108,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     ``labels`` has the key and a label of 1 or 0; other labels and null texts are left
     out, and equal texts count once, with their commonest label. At most
     ``max_examples`` of them, chosen by a hash of the text, are used, so the index has a
-    bounded size. Without toxic examples every text gets the same low score.
+    bounded number of examples. Without toxic examples every text gets a low score.
 
     Only keys and hashes are shuffled to choose the examples, whose bounded list then
     picks their texts out of the documents.
@@ -125,62 +117,76 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     votes = hashed.drop("_text").join(labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_id"), F.col(label).alias("_label")), "_id")
     votes = votes.groupBy("_hash").agg(F.min("_id").alias("_id"), F.avg("_label").alias("_mean"))
     chosen = votes.orderBy("_hash").limit(max_examples).select("_id", "_hash", (F.col("_mean") >= 0.5).cast("int").alias("_toxic"))
-    examples = hashed.join(F.broadcast(chosen), ["_id", "_hash"]).select(F.col("_id").alias("_key"), "_toxic", "_text").dropDuplicates(["_key"]).persist()
-    sizes = examples.groupBy("_toxic").count().toPandas().set_index("_toxic")["count"]
-    toxic, all_ = int(sizes.get(1, 0)), int(sizes.sum())
-    vocabulary = telling_stems(examples, toxic, all_ - toxic)
+    examples = hashed.join(F.broadcast(chosen), ["_id", "_hash"]).select(F.col("_id").alias("_key"), "_toxic", "_text").dropDuplicates(["_key"])
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stem, n, _ in _stem_counts(batch.column(2), vocabulary):
-                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                                                  pa.array(stem.astype(np.int64)), pa.array(n.astype(np.int64))], ["key", "toxic", "stem", "n"])
+            for at, size, owner, hashes, n, _, _ in _word_counts(batch.column(2)):
+                cuts = np.searchsorted(owner, np.arange(size + 1))
+                packed = [[a[lo:hi].tobytes() for lo, hi in zip(cuts, cuts[1:])] for a in (hashes, n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()).slice(at, size), batch.column(1).slice(at, size),
+                                                  *[pa.array(p, pa.binary()) for p in packed]], ["key", "toxic", "words", "n"])
+
+    rows = examples.mapInArrow(pack, "key long, toxic int, words binary, n binary").toPandas().sort_values("key")
+    rows["size"] = rows["words"].str.len() // 8
+    hashes = np.frombuffer(b"".join(rows.pop("words")), np.uint64)
+    vocabulary = np.unique(hashes)
+    word = np.searchsorted(vocabulary, hashes).astype(np.int32)
+    del hashes
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, texts = np.zeros(len(vocabulary) + 1, np.int64), 0
+        total = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            texts += batch.num_rows
-            for _, stem, _, _ in _stem_counts(batch.column(0), vocabulary):
-                total += np.bincount(stem, minlength=len(total))
-        total[-1] = texts
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["stem", "n"])
-
-    rows = examples.mapInArrow(counts, "key long, toxic int, stem long, n long").toPandas().sort_values(["key", "stem"])
-    examples.unpersist()
-    df = docs.select(text).mapInArrow(frequencies, "stem long, n long").groupBy("stem").agg(F.sum("n").alias("n")).toPandas()
-    df = df.set_index("stem")["n"].reindex(range(len(vocabulary) + 1), fill_value=0).to_numpy()
-    return _index(rows, vocabulary, np.log((1 + df[-1]) / (1 + df[:-1])) + 1, toxic, all_)
-
-
-def _index(rows: pd.DataFrame, vocabulary: np.ndarray, idf: np.ndarray, toxic: int, all_: int) -> Examples:
-    ids, example = np.unique(rows["key"].to_numpy(), return_inverse=True)
-    word, weight = rows["stem"].to_numpy(), (1 + np.log(rows["n"].to_numpy(dtype=float))) * idf[rows["stem"].to_numpy()]
-    weight = weight / np.sqrt(np.bincount(example, weight**2, minlength=len(ids)))[example]
-    # Examples with the same leading stems stand together, which keeps the highest weights of other blocks low.
-    leading = np.lexsort((-weight, example))
-    starts = np.searchsorted(example[leading], np.arange(len(ids)))
-    second = np.minimum(starts + 1, np.append(starts[1:], len(leading)) - 1) if len(ids) else starts
-    place = np.empty(len(ids), np.int64)
-    place[np.lexsort((word[leading][second], word[leading][starts]))] = np.arange(len(ids))
-    example, ids = place[example], ids[np.argsort(place)]
-    label = np.zeros(len(ids), np.int64)
-    label[example] = rows["toxic"].to_numpy()
-    order = np.lexsort((example, word))
+            total[-1] += batch.num_rows
+            for _, _, _, found, _, _, _ in _word_counts(batch.column(0)):
+                word, known = places(vocabulary, found)
+                total += np.bincount(word[known], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
+
+    df = docs.select(text).mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    seen = np.zeros(len(vocabulary) + 1)
+    seen[df["word"].to_numpy(np.int64)] = df["n"]
+    texts, seen[-1] = seen[-1], 0
+    return _index(rows, word, vocabulary, np.log((1 + texts) / (1 + seen)) + 1)
+
+
+def _index(rows: pd.DataFrame, word: np.ndarray, vocabulary: np.ndarray, rarity: np.ndarray) -> Examples:
+    ids, toxic = rows["key"].to_numpy(np.int64), rows["toxic"].to_numpy(np.int64)
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), rows["size"].to_numpy(np.int64))
+    among_toxic = np.bincount(word, toxic[example], minlength=len(vocabulary))
+    lean = np.log2(2 + among_toxic / np.maximum(np.bincount(word, minlength=len(vocabulary)) - among_toxic, 1))
+    weight = np.log(np.frombuffer(b"".join(rows.pop("n")), np.int32), dtype=np.float32, casting="same_kind") + np.float32(1)
+    weight *= (rarity[:-1] * lean).astype(np.float32)[word]
+    weight /= np.sqrt(np.bincount(example, weight**2, minlength=len(ids))).astype(np.float32)[example]
+    # Examples with the same heaviest word stand together, which keeps the highest weights of other blocks low.
+    heaviest = np.full(len(ids), -1)
+    top = np.zeros(len(ids), np.float32)
+    np.maximum.at(top, example, weight)
+    heaviest[example[weight == top[example]]] = word[weight == top[example]]
+    order = np.argsort(heaviest, kind="stable")
+    place = np.empty(len(ids), np.int32)
+    place[order] = np.arange(len(ids))
+    example, ids, toxic = place[example], ids[order], toxic[order]
+    order = np.argsort(word.astype(np.int64) * max(len(ids), 1) + example)
     word, example, weight = word[order], example[order], weight[order]
-    block_max = np.zeros((len(vocabulary), len(ids) // BLOCK + 1))
-    np.maximum.at(block_max, (word, example // BLOCK), weight)
-    prior = (toxic - label.sum() + 0.5) / (all_ - len(ids) + 10)
-    return Examples(vocabulary, idf, label, ids, np.searchsorted(word, np.arange(len(vocabulary) + 1)), example, weight, block_max, min(float(prior), 0.49))
+    block = example // BLOCK
+    start = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1]))) if len(word) else np.zeros(0, np.int64)
+    highest = np.maximum.reduceat(weight, start) if len(word) else weight
+    prior = min((toxic.sum() + 0.5) / (len(ids) + 10), 0.49)
+    return Examples(vocabulary, rarity, lean, toxic, ids, np.searchsorted(word, np.arange(len(vocabulary) + 1)), example, weight,
+                    np.searchsorted(word[start], np.arange(len(vocabulary) + 1)), np.append(start, len(word)).astype(np.int32), block[start], highest, float(prior))
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, text: str = "text", neighbours: int = 25) -> DataFrame:
     """Add ``toxicity`` (0 to 1), ``toxic_words`` and ``toxic_examples``.
 
-    Each of the nearest examples votes with its cosine, and the share of toxic texts
-    among examples without telling stems votes with 1, which keeps scores from few or
-    distant examples near it. Null and empty texts, and others without such words, get
-    that share alone and no evidence. The evidence is the words found and the ids of up
-    to three nearest toxic examples. Existing columns of these names are replaced.
+    Each of the nearest examples votes with its cosine over its distance, so a copy of an
+    example gets its label, and the share of toxic examples votes with 1, which keeps
+    scores from few or distant examples near it. Null and empty texts get that share
+    alone and no evidence. The evidence is the ids of up to three nearest toxic examples,
+    and the words in common with them that are clearly commoner among toxic examples.
+    Existing columns of these names are replaced.
     """
     kept = docs.drop("toxicity", "toxic_words", "toxic_examples")
     shared = docs.sparkSession.sparkContext.broadcast(examples)
@@ -193,14 +199,20 @@ def score_toxicity(docs: DataFrame, examples: Examples, text: str = "text", neig
             score = np.full(batch.num_rows, index.prior)
             found: list[list[str]] = [[] for _ in range(batch.num_rows)]
             like: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            for owner, word, n, words in _stem_counts(batch.column(column), index.vocabulary):
-                cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-                for a, b in zip(cuts, np.append(cuts[1:], len(owner))):
-                    best, near = index.nearest(word[a:b], n[a:b], neighbours)
-                    row = int(owner[a])
-                    score[row] = (near @ index.toxic[best] + index.prior) / (near.sum() + 1)
-                    found[row] = words[a:b]
-                    like[row] = index.ids[best[index.toxic[best] == 1][:3]].tolist()
+            for at, size, owner, hashes, n, one, words in _word_counts(batch.column(column)):
+                word, known = places(index.vocabulary, hashes)
+                cuts = np.searchsorted(owner, np.arange(size + 1))
+                for row, a, b in zip(range(at, at + size), cuts, cuts[1:]):
+                    common = a + np.flatnonzero(known[a:b])
+                    if not len(common):
+                        continue
+                    best, near = index.nearest(word[common], n[common], neighbours, n[a:b][~known[a:b]])
+                    votes = near / (1 - near + 1e-6)
+                    score[row] = (votes @ index.toxic[best] + index.prior) / (votes.sum() + 1)
+                    toxic = best[(index.toxic[best] == 1) & (near > 0)][:3]
+                    like[row] = index.ids[toxic].tolist()
+                    telling = common[index.lean[word[common]] >= 2] if len(toxic) else common[:0]
+                    found[row] = [words.text(one[i]).decode(errors="replace") for i in telling if index.has(word[i], toxic)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score), pa.array(found, pa.list_(pa.string())), pa.array(like, pa.list_(pa.int64()))], names)
 
     return kept.mapInArrow(run, f"{fields}, toxicity double, toxic_words array<string>, toxic_examples array<bigint>")
