@@ -36,8 +36,11 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",  # UUIDs
     r"(?i)example|sample|dummy|placeholder|changeme",
     r"^(?:sha(?:1|256|384|512)|md5)-",  # integrity digests
-    r"(?:[^/]+/){3,}",  # paths
 )
+PATH = r"(?:[^/]+/){3,}"
+# Unbroken runs of one kind of characters: words and numbers are long ones, random strings change every other character.
+RUN = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+RUN_LENGTH = 3
 
 
 def _term(count: Column) -> Column:
@@ -81,14 +84,22 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def random_string(text: Column, classes: Sequence[tuple[str, str, float]] = CLASSES, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Whether a string is of a character class, reaches its entropy and is not on the allow list."""
-    limit = F.lit(None).cast("double")
-    for _, pattern, bits in reversed(classes):
-        limit = F.when(text.rlike(pattern), F.lit(bits)).otherwise(limit)
-    known = F.lit(False)
-    for pattern in allowed:
-        known = known | text.rlike(pattern)
-    return F.when(limit.isNull() | known, F.lit(False)).otherwise(peak_entropy(text) >= limit)
+    """Whether a string is of a character class, reaches its entropy and is neither on the allow list nor a path.
+
+    A path's parts are made of words and numbers, and none of them is a random string itself.
+    """
+    def random(part: Column) -> Column:
+        limit = F.lit(None).cast("double")
+        for _, pattern, bits in reversed(classes):
+            limit = F.when(part.rlike(pattern), F.lit(bits)).otherwise(limit)
+        known = F.lit(False)
+        for pattern in allowed:
+            known = known | part.rlike(pattern)
+        return F.when(limit.isNull() | known, F.lit(False)).otherwise(peak_entropy(part) >= limit)
+
+    wordy = F.length(F.regexp_replace(text, "[^A-Za-z0-9]", "")) >= RUN_LENGTH * F.regexp_count(text, F.lit(RUN))
+    path = text.rlike(PATH) & wordy
+    return F.when(path, F.exists(F.split(text, "/"), lambda part: (F.length(part) >= WINDOW) & random(part))).otherwise(random(text))
 
 
 def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:

@@ -1,5 +1,6 @@
 """Operators on texts, on small rows made up for these tests."""
 
+import base64
 import hashlib
 import os
 import re
@@ -79,6 +80,17 @@ def test_secret_spans(spark):
     assert rows[n][spans[0]["start"]:spans[0]["end"]] == spans[0]["text"]
 
 
+def test_random_keys_with_slashes_are_no_paths(spark):
+    # Keys below are random strings made up for this test.
+    rng = np.random.default_rng(3)
+    keys = [base64.b64encode(rng.bytes(n)).decode() for n in (64, 256) for _ in range(200)]
+    keys = [k for k in keys if k.count("/") >= 3 and not re.search("[0-9a-f]{32}|AKIA", k)]
+    paths = ["usr/share/Documents2/MyProject/Sources/Main", "/home/Shared/Reports2024/Quarter1/Summary", "/srv/Keys1/team/q7Zt9Lm2Xc4Vb8Nn1Rw6"]
+    got = {r.doc_id: r.secrets for r in secret_scan.scan_secrets(texts(spark, [f"key {k} end" for k in keys] + paths)).collect()}
+    assert len(keys) > 100 and all([s["text"] for s in got[i]] == [k] for i, k in enumerate(keys))
+    assert [len(got[len(keys) + i]) for i in range(3)] == [0, 0, 1]
+
+
 def test_peak_entropy_equals_counting(spark):
     words = ["aaaaaaaaaaaaaaaaaaaaaaaa", "abcabcabcabcabcabcabcabcabc", "q7Zt9Lm2Xc4Vb8Nn1Rw6zz", "ab"]
 
