@@ -30,6 +30,22 @@ SENTENCES = {
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-3-name": "this work is licensed under the gnu general public license version 3",
+    "gpl-2-only": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+    "gpl-2-version": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2 of the license",
+    "gpl-3-version": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3 of the license",
+    "lgpl-2-1-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "lgpl-3-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl-3-program": "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl-3-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-2-title": "gnu general public license version 2 june 1991",
+    "gpl-3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl-2-1-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl-3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl-3-title": "gnu affero general public license version 3 19 november 2007",
+    "apache-2-title": "apache license version 2 0 january 2004",
+    "apache-2-title-http": "apache license version 2 0 january 2004 http www apache org licenses",
+    "apache-2-title-https": "apache license version 2 0 january 2004 https www apache org licenses",
+    "mpl-2-title": "mozilla public license version 2 0",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
@@ -38,7 +54,15 @@ SENTENCES = {
 }
 
 # Licences by SPDX identifier and the sentences they consist of, in order; tried from the top.
+# A full text may end with the notice that it proposes for programs, which then belongs to it.
 RULES = (
+    ("GPL-2.0-only", ("gpl-2-title", "gpl-2-free")),
+    ("GPL-3.0-only", ("gpl-3-title", "gpl-free")),
+    ("LGPL-2.1-only", ("lgpl-2-1-title", "lgpl-2-1-free")),
+    ("AGPL-3.0-only", ("agpl-3-title", "agpl-3-free")),
+    ("Apache-2.0", ("apache-2-title-http", "apache-2-header", "apache-2-comply")),
+    ("Apache-2.0", ("apache-2-title-https", "apache-2-header", "apache-2-comply")),
+    ("MPL-2.0", ("mpl-2-title", "mpl-2")),
     ("BSD-3-Clause", ("bsd-intro", "bsd-source", "bsd-binary", "bsd-name")),
     ("BSD-2-Clause", ("bsd-intro", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
@@ -51,6 +75,23 @@ RULES = (
     ("GPL-3.0-or-later", ("gpl-free",)),
     ("GPL-2.0-or-later", ("gpl-2-free",)),
     ("GPL-3.0-only", ("gpl-3-name",)),
+    ("GPL-2.0-only", ("gpl-2-only",)),
+    ("GPL-2.0-only", ("gpl-2-version",)),
+    ("GPL-3.0-only", ("gpl-3-version",)),
+    ("LGPL-2.1-or-later", ("lgpl-2-1-free",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-free",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-program",)),
+    ("AGPL-3.0-or-later", ("agpl-3-free",)),
+    ("GPL-2.0-only", ("gpl-2-title",)),
+    ("GPL-3.0-only", ("gpl-3-title",)),
+    ("LGPL-2.1-only", ("lgpl-2-1-title",)),
+    ("LGPL-3.0-only", ("lgpl-3-title",)),
+    ("AGPL-3.0-only", ("agpl-3-title",)),
+    ("Apache-2.0", ("apache-2-header",)),
+    ("Apache-2.0", ("apache-2-title",)),
+    ("Apache-2.0", ("apache-2-title-http",)),
+    ("Apache-2.0", ("apache-2-title-https",)),
+    ("MPL-2.0", ("mpl-2-title",)),
     ("MPL-2.0", ("mpl-2",)),
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
@@ -60,6 +101,8 @@ RULES = (
 
 # A text without any of these words has no licence sentence.
 HINT = r"(?i)licen[cs]e|permission (?:is|to)|redistribution|copyright|free software"
+# Where a line names the holder of a copyright, the licence begins after it.
+HOLDER = r"(?im)^(\W*copyright\s+(?:\(c\)|©|[0-9\[<]).*)$"
 
 
 def _plain(text: Column) -> Column:
@@ -71,8 +114,9 @@ def find_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
     """Add ``license_sentences``, ``licenses`` and ``unknown_license``.
 
     ``license_sentences`` are the identifiers of known sentences in the order in which
-    they begin; a repeated sentence counts once. A sentence ends at its punctuation or with
-    its line, and one that is wrapped over several lines is found as well. ``licenses`` are
+    they begin; a repeated sentence counts once. A sentence ends at its punctuation, with its
+    line or at a blank line, and one that is wrapped over several lines or goes on after a
+    colon or semicolon is found as well. ``licenses`` are
     the distinct matches of ``rules``. ``unknown_license`` tells that the text speaks of
     being licensed but no rule matches. Null and empty texts have no licences. Existing
     columns of these names are replaced. Identifiers may hold letters, digits and hyphens.
@@ -81,7 +125,9 @@ def find_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
     texts = F.create_map(*[F.lit(x) for name, sentence in sentences.items() for x in (name, sentence)])
     ends = r"(?<=[.!?;:])\s+"
     by_line = F.flatten(F.transform(F.split(text, r"\R"), lambda line: F.split(line, ends)))
-    wrapped = F.split(F.regexp_replace(text, r"\s*\R\s*(?:[#*/]+\s*)?", " "), ends)
+    bare = F.regexp_replace(F.regexp_replace(text, HOLDER, "$1\n\n"), r"(?m)^[ \t]*[#*/]+", "")
+    blocks = F.transform(F.split(bare, r"\R[ \t]*\R\s*"), lambda block: F.regexp_replace(block, r"\s*\R\s*", " "))
+    wrapped = F.flatten(F.transform(blocks, lambda block: F.concat(F.split(block, ends), F.split(block, r"(?<=[.!?])\s+"))))
 
     def names(parts: Column) -> Column:
         return F.filter(F.transform(parts, lambda s: F.try_element_at(known, _plain(s))), lambda name: name.isNotNull())

@@ -154,5 +154,28 @@ def test_licenses_follow_sentence_order(spark):
     assert got[n + 2].licenses == [] and got[n + 2].unknown_license
 
 
+def test_standard_wrapped_licenses(spark):
+    mit = ("MIT License\n\nCopyright (c) 2020 Some One\n{}Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\n"
+           "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\n"
+           "furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\n"
+           "copies or substantial portions of the Software.\n")
+    isc = ("ISC License\n\nCopyright (c) 2020, Some One\n\nPermission to use, copy, modify, and/or distribute this software for any\n"
+           "purpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n")
+    gpl = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\n"
+           "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n")
+    apache = ('Copyright 2020 Some One\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\n'
+              "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n")
+    title = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n\n"
+    full = "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n"
+    commented = "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in apache.splitlines()) + " */\n"
+    cases = [(mit.format("\n"), "MIT"), (mit.format(""), "MIT"), (isc, "ISC"), (gpl.format(":", "", ",", 3), "GPL-3.0-or-later"),
+             ("A tool.\n\n" + gpl.format(";", "", ";", 2), "GPL-2.0-or-later"), (gpl.format(":", "Affero ", ",", 3), "AGPL-3.0-or-later"),
+             (gpl.format(":", "Lesser ", ",", 3), "LGPL-3.0-or-later"), (apache, "Apache-2.0"), (commented, "Apache-2.0"),
+             (title + gpl.format(":", "", ",", 3), "GPL-3.0-only"), (full + apache, "Apache-2.0")]
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(texts(spark, [t for t, _ in cases])).collect()}
+    assert [got[i] for i in range(len(cases))] == [[name] for _, name in cases]
+
+
 def test_digest_of_packed_ids():
     assert hashlib.sha256(np.array([1, 2], "<u4").tobytes()).hexdigest() == hashlib.sha256(b"\1\0\0\0\2\0\0\0").hexdigest()
