@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.llm import exact_search, graph_search, jaccard, language_model, licenses, mixing, pieces, pseudonyms, secret_scan, toxicity
+from chainhunt.llm import (
+    divergence, exact_search, graph_search, jaccard, language_model, licenses, mixing, pieces, pseudonyms, repeated_lines, secret_scan, toxicity)
 from chainhunt.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -105,3 +106,14 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in every document."""
     found = licenses.find_licenses(read_table(spark, folder, "documents"))
     return found.select("doc_id", "licenses", "license_sentences", "unknown_license", "source")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses because others repeat them, and a digest of what stays."""
+    out = repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
