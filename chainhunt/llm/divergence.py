@@ -25,7 +25,7 @@ SMOOTHING = 5
 # Bytes of text counted at once; a longer text is counted alone.
 SLICE_BYTES = 8_000_000
 # Counts that one task compares at once: words times sources.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 200_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32

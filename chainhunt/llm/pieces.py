@@ -9,7 +9,7 @@ position. The result equals encoding the whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from struct import pack
 
@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 MARK = "▁"
 
 # Bytes of text cut into words at once, and distinct words that a task keeps.
-SLICE_BYTES = 8_000_000
-TABLE_WORDS = 600_000
+SLICE_BYTES = 2_000_000
+TABLE_WORDS = 300_000
 
 
 class WordTable:
@@ -107,17 +107,21 @@ def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids", decoded: str | None = None,
-                 begin_end: bool = True) -> DataFrame:
+                 begin_end: bool = True, exact: str | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """Add the piece ids of each whole text, and on request the text decoded from them.
 
     ``ids`` is binary: the ids as little-endian unsigned 32-bit integers, the
     layout of token files (``ids_array`` turns it into an array). A null or empty
-    text has only the begin and end ids, or none without ``begin_end``. Columns of
-    these names that ``docs`` already has are replaced; all others are kept.
+    text has only the begin and end ids, or none without ``begin_end``. ``exact`` names a
+    column that tells whether decoding gives the text back. Columns of these names that
+    ``docs`` already has are replaced; all others, or those to ``keep``, are returned.
     """
-    kept = docs.drop(ids, decoded or ids)
-    schema = T.StructType([*kept.schema, T.StructField(ids, T.BinaryType()), *([T.StructField(decoded, T.StringType())] if decoded else [])])
-    column = kept.columns.index(text)
+    kept = docs.drop(*[c for c in (ids, decoded, exact) if c])
+    kept = kept if keep is None else kept.select(*keep, F.col(text).alias("_whole"))
+    column = kept.columns.index(text if keep is None else "_whole")
+    returned = kept.schema.fields if keep is None else kept.schema.fields[:-1]
+    schema = T.StructType([*returned, T.StructField(ids, T.BinaryType()), *([T.StructField(decoded, T.StringType())] if decoded else []),
+                           *([T.StructField(exact, T.BooleanType())] if exact else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(model)
@@ -128,9 +132,12 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
             for at, to in _parts(texts):
                 found, first = table.encode(texts.slice(at, to - at))
                 each = [np.concatenate([head, found[a:b], tail]) for a, b in zip(first[:-1], first[1:])]
-                out = [*batch.slice(at, to - at).columns, pa.array([x.tobytes() for x in each], pa.binary())]
-                if decoded:
-                    out.append(pa.array([table.model.decode(x.tolist()) for x in each], pa.string()))
+                out = [*batch.slice(at, to - at).columns[:len(returned)], pa.array([x.tobytes() for x in each], pa.binary())]
+                if decoded or exact:
+                    again = pa.array([table.model.decode(x.tolist()) for x in each], pa.string())
+                    out += [again] * bool(decoded)
+                    if exact:
+                        out.append(pc.equal(again, texts.slice(at, to - at).fill_null("")))
                 yield pa.RecordBatch.from_arrays(out, schema.names)
 
     return kept.mapInArrow(run, schema)

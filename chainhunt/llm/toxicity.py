@@ -1,20 +1,22 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are compared by the TF-IDF cosine over all their words, where words that are
-commoner among toxic examples than among others weigh more. An inverted index with
-the highest weight of each block of examples finds the exact nearest ones without
-scoring all, and their labels vote, weighted by closeness. The words in common and
-the examples themselves are the evidence.
+commoner among toxic examples than among others weigh more. The few words that stand in
+many examples are compared for many texts at once by a matrix product. For all others, an
+inverted index with the highest weight of each block of examples tells which blocks can
+still hold one of the exact nearest. Their labels vote, weighted by closeness. The words
+in common and the examples themselves are the evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ from chainhunt.llm.words import Words, places, word_slices
 
 # Labelled examples that the index may hold.
 MAX_EXAMPLES = 20_000
-BLOCK = 128
+BLOCK = 512
+# Words in most examples, which are compared by a matrix product, and texts compared at once.
+COMMON_WORDS = 512
+TEXTS_AT_ONCE = 64
 
 
 def _word_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, Words]]:
@@ -50,6 +55,8 @@ class Examples:
     lean: np.ndarray  # factor of each word by how much commoner it is among toxic examples, from 1
     toxic: np.ndarray
     ids: np.ndarray
+    order: np.ndarray  # breaks ties: place of each example by the hash of its text
+    common: np.ndarray  # sorted words that the matrix holds
     first: np.ndarray  # postings of word w: first[w] to first[w + 1], by example
     example: np.ndarray
     weight: np.ndarray
@@ -70,35 +77,46 @@ class Examples:
         other = 0 if unseen is None else (((1 + np.log(unseen)) * self.rarity[-1]) ** 2).sum()
         return w / np.sqrt((w * w).sum() + other)
 
-    def nearest(self, word: np.ndarray, count: np.ndarray, k: int, unseen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine (ties: smaller id) and their cosines."""
-        query = self.weights(word, count, unseen)
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """Weights of the common words, by word and example."""
+        out = np.zeros((len(self.common), len(self.ids)), np.float32)
+        for i, w in enumerate(self.common):
+            own = slice(self.first[w], self.first[w + 1])
+            out[i, self.example[own]] = self.weight[own]
+        return out
+
+    def begin(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common words add to the cosine of each text, given as (words, weights), and each example."""
+        rows = np.zeros((len(texts), len(self.common)), np.float32)
+        for row, (word, weight) in zip(rows, texts):
+            at, known = places(self.common, word)
+            row[at[known]] = weight[known]
+        return rows @ self.matrix
+
+    def nearest(self, word: np.ndarray, weight: np.ndarray, k: int, begun: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of highest cosine (ties: by hash) with a text of these words and weights, and their cosines."""
+        total = self.begin([(word, weight)])[0] if begun is None else begun
+        least = min(k, len(total))
+        reach = np.partition(total, -least)[-least] - 1e-5  # what the k-th nearest has at least
+        rare = ~places(self.common, word)[1]
+        word, weight = word[rare], weight[rare].astype(np.float32)
         run, of = _ranges(self.run[word], self.run[word + 1])
-        block, part = self.block[run], query[of]
-        bound = np.bincount(block, part * self.block_max[run], minlength=len(self.ids) // BLOCK + 1)
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        leading = np.zeros(len(bound), bool)
-        leading[np.argsort(-bound, kind="stable")[:8]] = True
-        for blocks in (leading, ~leading):  # the best blocks first; of the others, only those that can still hold a nearer one
-            open_ = (blocks & (bound > 0) & (bound >= (scores[k - 1] - 1e-6 if len(scores) >= k else 0)))[block]
-            if 2 * open_.sum() > len(open_):  # whole postings are faster to add than most of their runs
-                cuts = list(zip(self.first[word].tolist(), self.first[word + 1].tolist()))
-                example, weight = (np.concatenate([a[lo:hi] for lo, hi in cuts]) for a in (self.example, self.weight))
-                total = np.bincount(example, weight * np.repeat(query.astype(np.float32), self.first[word + 1] - self.first[word]), minlength=len(self.ids))
-                total[best] = 0
-            else:
-                posting, at = _ranges(self.start[run[open_]], self.start[run[open_] + 1])
-                total = np.bincount(self.example[posting], part[open_][at] * self.weight[posting], minlength=len(self.ids))
-            least = np.partition(total, -k)[-k] if len(total) > k else 0
-            hit = np.flatnonzero((total > 0) & (total >= least - 1e-6))
-            best, scores = np.append(best, hit), np.append(scores, total[hit])
-            keep = np.lexsort((self.ids[best], -np.round(scores, 6)))[:k]
-            best, scores = best[keep], scores[keep]
-        if len(best) < k:  # the others have no word in common
-            other = np.setdiff1d(np.arange(len(self.ids)), best)
-            other = other[np.argsort(self.ids[other])][:k - len(best)]
-            best, scores = np.append(best, other), np.append(scores, np.zeros(len(other)))
-        return best, np.minimum(scores, 1)
+        block = self.block[run]
+        bound = np.maximum.reduceat(total, np.arange(0, len(total), BLOCK))
+        bound = bound + np.bincount(block, weight[of] * self.block_max[run], minlength=len(bound))
+        open_ = (bound >= reach)[block]  # only blocks that can still hold one of the nearest
+        run, of = run[open_], of[open_]
+        # Runs of a word that follow one another are read in one piece.
+        new = np.flatnonzero(np.append(True, (np.diff(run) != 1) | (np.diff(of) != 0))) if len(run) else run
+        lo, hi = self.start[run[new]], self.start[run[np.append(new[1:], len(run)) - 1] + 1] if len(run) else run
+        pieces = list(zip(lo.tolist(), hi.tolist()))
+        if pieces:
+            example, added = (np.concatenate([a[i:j] for i, j in pieces]) for a in (self.example, self.weight))
+            total = total + np.bincount(example, added * np.repeat(weight[of[new]], hi - lo), minlength=len(total))
+        best = np.flatnonzero(total >= np.partition(total, -least)[-least] - 1e-6)
+        best = best[np.lexsort((self.order[best], -np.round(total[best], 6)))[:k]]
+        return best, np.clip(total[best], 0, 1)
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
@@ -117,21 +135,24 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     votes = hashed.drop("_text").join(labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_id"), F.col(label).alias("_label")), "_id")
     votes = votes.groupBy("_hash").agg(F.min("_id").alias("_id"), F.avg("_label").alias("_mean"))
     chosen = votes.orderBy("_hash").limit(max_examples).select("_id", "_hash", (F.col("_mean") >= 0.5).cast("int").alias("_toxic"))
-    examples = hashed.join(F.broadcast(chosen), ["_id", "_hash"]).select(F.col("_id").alias("_key"), "_toxic", "_text").dropDuplicates(["_key"])
+    examples = hashed.join(F.broadcast(chosen), ["_id", "_hash"]).select(F.col("_id").alias("_key"), "_hash", "_toxic", "_text").dropDuplicates(["_key"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, size, owner, hashes, n, _, _ in _word_counts(batch.column(2)):
+            for at, size, owner, hashes, n, _, _ in _word_counts(batch.column(3)):
                 cuts = np.searchsorted(owner, np.arange(size + 1))
                 packed = [[a[lo:hi].tobytes() for lo, hi in zip(cuts, cuts[1:])] for a in (hashes, n.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()).slice(at, size), batch.column(1).slice(at, size),
-                                                  *[pa.array(p, pa.binary()) for p in packed]], ["key", "toxic", "words", "n"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()).slice(at, size), *[batch.column(i).slice(at, size) for i in (1, 2)],
+                                                  *[pa.array(p, pa.binary()) for p in packed]], ["key", "hash", "toxic", "words", "n"])
 
-    rows = examples.mapInArrow(pack, "key long, toxic int, words binary, n binary").toPandas().sort_values("key")
-    rows["size"] = rows["words"].str.len() // 8
-    hashes = np.frombuffer(b"".join(rows.pop("words")), np.uint64)
+    rows = examples.mapInArrow(pack, "key long, hash long, toxic int, words binary, n binary").toArrow().combine_chunks()
+    sizes = pc.binary_length(rows["words"]).to_numpy() // 8
+    hashes, counts = (_unpacked(rows[name], kind) for name, kind in (("words", np.uint64), ("n", np.int32)))
+    rows = rows.select(["key", "hash", "toxic"])
     vocabulary = np.unique(hashes)
-    word = np.searchsorted(vocabulary, hashes).astype(np.int32)
+    word = np.empty(len(hashes), np.int32)
+    for at in range(0, len(word), 1 << 20):
+        word[at:at + (1 << 20)] = np.searchsorted(vocabulary, hashes[at:at + (1 << 20)])
     del hashes
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,15 +169,21 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     seen = np.zeros(len(vocabulary) + 1)
     seen[df["word"].to_numpy(np.int64)] = df["n"]
     texts, seen[-1] = seen[-1], 0
-    return _index(rows, word, vocabulary, np.log((1 + texts) / (1 + seen)) + 1)
+    return _index(*[rows[c].to_numpy().astype(np.int64) for c in rows.column_names], sizes, counts, word, vocabulary, np.log((1 + texts) / (1 + seen)) + 1)
 
 
-def _index(rows: pd.DataFrame, word: np.ndarray, vocabulary: np.ndarray, rarity: np.ndarray) -> Examples:
-    ids, toxic = rows["key"].to_numpy(np.int64), rows["toxic"].to_numpy(np.int64)
-    example = np.repeat(np.arange(len(ids), dtype=np.int32), rows["size"].to_numpy(np.int64))
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The packed numbers of all rows, one after another."""
+    return np.concatenate([np.zeros(0, kind), *[np.frombuffer(c.buffers()[2] or b"", np.uint8)[slice(*np.frombuffer(c.buffers()[1], np.int32)[
+        [c.offset, c.offset + len(c)]])].view(kind) for c in column.chunks if len(c)]])
+
+
+def _index(ids: np.ndarray, text_hash: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, counts: np.ndarray, word: np.ndarray,
+           vocabulary: np.ndarray, rarity: np.ndarray) -> Examples:
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
     among_toxic = np.bincount(word, toxic[example], minlength=len(vocabulary))
     lean = np.log2(2 + among_toxic / np.maximum(np.bincount(word, minlength=len(vocabulary)) - among_toxic, 1))
-    weight = np.log(np.frombuffer(b"".join(rows.pop("n")), np.int32), dtype=np.float32, casting="same_kind") + np.float32(1)
+    weight = np.log(counts.astype(np.float32)) + np.float32(1)
     weight *= (rarity[:-1] * lean).astype(np.float32)[word]
     weight /= np.sqrt(np.bincount(example, weight**2, minlength=len(ids))).astype(np.float32)[example]
     # Examples with the same heaviest word stand together, which keeps the highest weights of other blocks low.
@@ -167,17 +194,27 @@ def _index(rows: pd.DataFrame, word: np.ndarray, vocabulary: np.ndarray, rarity:
     order = np.argsort(heaviest, kind="stable")
     place = np.empty(len(ids), np.int32)
     place[order] = np.arange(len(ids))
-    example, ids, toxic = place[example], ids[order], toxic[order]
+    example, ids, toxic, ties = place[example], ids[order], toxic[order], np.argsort(np.argsort(text_hash[order]))
     order = np.argsort(word.astype(np.int64) * max(len(ids), 1) + example)
     word, example, weight = word[order], example[order], weight[order]
     block = example // BLOCK
     start = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1]))) if len(word) else np.zeros(0, np.int64)
     highest = np.maximum.reduceat(weight, start) if len(word) else weight
     prior = min((toxic.sum() + 0.5) / (len(ids) + 10), 0.49)
-    return Examples(vocabulary, rarity, lean, toxic, ids, np.searchsorted(word, np.arange(len(vocabulary) + 1)), example, weight,
+    first = np.searchsorted(word, np.arange(len(vocabulary) + 1))
+    common = np.sort(np.argsort(-np.diff(first), kind="stable")[:COMMON_WORDS])
+    return Examples(vocabulary, rarity, lean, toxic, ids, ties, common, first, example, weight,
                     np.searchsorted(word[start], np.arange(len(vocabulary) + 1)), np.append(start, len(word)).astype(np.int32), block[start], highest, float(prior))
 
 
+def _begun(index: Examples, word: np.ndarray, n: np.ndarray, texts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For texts given as row, places of known words and counts of others: row, places, weights and what common words add to cosines."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        some = [(row, places_, index.weights(word[places_], n[places_], unseen)) for row, places_, unseen in texts[at:at + TEXTS_AT_ONCE]]
+        for (row, places_, weight), begun in zip(some, index.begin([(word[p], w) for _, p, w in some])):
+            yield row, places_, weight, begun
+
+
 def score_toxicity(docs: DataFrame, examples: Examples, text: str = "text", neighbours: int = 25) -> DataFrame:
     """Add ``toxicity`` (0 to 1), ``toxic_words`` and ``toxic_examples``.
 
@@ -202,11 +239,9 @@ def score_toxicity(docs: DataFrame, examples: Examples, text: str = "text", neig
             for at, size, owner, hashes, n, one, words in _word_counts(batch.column(column)):
                 word, known = places(index.vocabulary, hashes)
                 cuts = np.searchsorted(owner, np.arange(size + 1))
-                for row, a, b in zip(range(at, at + size), cuts, cuts[1:]):
-                    common = a + np.flatnonzero(known[a:b])
-                    if not len(common):
-                        continue
-                    best, near = index.nearest(word[common], n[common], neighbours, n[a:b][~known[a:b]])
+                shared_words = [(row, a + np.flatnonzero(known[a:b]), n[a:b][~known[a:b]]) for row, a, b in zip(range(at, at + size), cuts, cuts[1:])]
+                for row, common, weight, begun in _begun(index, word, n, [s for s in shared_words if len(s[1])]):
+                    best, near = index.nearest(word[common], weight, neighbours, begun)
                     votes = near / (1 - near + 1e-6)
                     score[row] = (votes @ index.toxic[best] + index.prior) / (votes.sum() + 1)
                     toxic = best[(index.toxic[best] == 1) & (near > 0)][:3]
