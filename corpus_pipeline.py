@@ -43,9 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document, packed, with their number and whether decoding gives the text back."""
-    out = pieces.encode_texts(docs, piece_model(), decoded="decoded")
-    return out.select("doc_id", "source", "lang", "piece_ids", (F.length("piece_ids") / 4).cast("long").alias("n_tokens"),
-                      (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
+    out = pieces.encode_texts(docs, piece_model(), exact="exact", keep=("doc_id", "source", "lang"))
+    return out.select("doc_id", "source", "lang", "piece_ids", (F.length("piece_ids") / 4).cast("long").alias("n_tokens"), "exact")
 
 
 STAGES = [
