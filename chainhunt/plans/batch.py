@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhunt.operators import alerts, analytics, chains, detectors, enrich, filters
+from chainhunt.operators import alerts, analytics, chains, detectors, enrich, filters, request_model
+from chainhunt.session import stored
 from chainhunt.sources.tables import LogTables
 
 
@@ -232,3 +233,15 @@ def host_day_risk(spark: SparkSession, folder: str) -> DataFrame:
 def chain_iocs_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """All indicators seen on each host, merged from its correlated chains."""
     return analytics.chain_iocs_by_host(correlated_attack_chains(spark, folder))
+
+
+def model_scored_requests(spark: SparkSession, folder: str, model: DataFrame | None = None) -> DataFrame:
+    """Every HTTP request with its score under a linear model, by default the stored ``request_model``."""
+    t = _t(spark, folder)
+    return request_model.score_requests(t.web_logs, t.request_model if model is None else model)
+
+
+def request_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """The request model learnt from the whole access log, written as a table that scoring reads."""
+    t = _t(spark, folder)
+    return stored(request_model.train_request_model(t.web_logs, t.threat_intel), "request_model")

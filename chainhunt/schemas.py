@@ -66,6 +66,7 @@ LOG_MESSAGES = _struct(
 
 THREAT_INTEL = _struct("source_ip STRING, threat_actor STRING")
 IOC_HASHES = _struct("file_hash STRING, webshell_name STRING")
+REQUEST_MODEL = _struct("feature STRING, weight DOUBLE")
 
 # Topic name -> schema of its records.
 TOPIC_SCHEMAS = {

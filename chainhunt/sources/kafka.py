@@ -29,11 +29,12 @@ def to_kafka(records: DataFrame, topic: str, key: str | Column = "hostname") ->
 
 
 def json_lines(spark: SparkSession, path: str, topic: str, streaming: bool = False) -> DataFrame:
-    """Lines of text files as records of one topic; they have no position, time or key.
+    """Lines of text files as records of one topic, with the ``file`` each came from; they have no position, time or key.
 
-    Every line is one record, so a line that isn't JSON is rejected like any other
-    bad record. Empty lines are left out.
+    Every line is one record, so a blank line, or one that isn't JSON, is rejected like
+    any other bad record. Only a line feed ends a line.
     """
-    lines = (spark.readStream if streaming else spark.read).text(path).where(F.trim("value") != "")
+    lines = (spark.readStream if streaming else spark.read).option("lineSep", "\n").text(path)
     given = {"topic": F.lit(topic), "value": F.col("value")}
-    return lines.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LOG_MESSAGES.fields])
+    columns = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LOG_MESSAGES.fields]
+    return lines.select(*columns, F.col("_metadata.file_path").alias("file"))

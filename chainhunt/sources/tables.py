@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "log_messages": schemas.LOG_MESSAGES,
     "threat_intel": schemas.THREAT_INTEL,
     "ioc_hashes": schemas.IOC_HASHES,
+    "request_model": schemas.REQUEST_MODEL,
 }
 
 

@@ -6,7 +6,8 @@ ignored, JSON null is NULL and times must be ISO-8601 with 'T' and a zone.
 A record is rejected, never fatal, when its value is empty, is not a JSON
 object (``malformed``), or has a present field that does not fit its type
 (``mistyped``: a number given as text, a word for a number, a fractional or
-out-of-range integer, another time form).
+out-of-range integer, another time form, an object or a number for a text). What
+objects inside the record hold doesn't matter.
 
 Parsing is one native ``from_json`` per record; the second, loose parse that
 tells malformed from mistyped runs only for the few records the first one
@@ -15,6 +16,9 @@ flags. Works unchanged on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,22 +52,34 @@ def _loose(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields] + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
+def _not_text(value: Column, schema: T.StructType) -> Column:
+    """True when a field of the record itself that takes a quoted value, text or time, has another one.
+
+    The JSON reader turns such values into text. Only records that look so are parsed again.
+    """
+    names = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.TimestampType))]
+    if not names:
+        return F.lit(False)
+    record = F.try_parse_json(value)
+    kinds = [F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant")) for name in names]
+    wrong = reduce(or_, [F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False)) for kind in kinds])
+    return F.when(value.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[^"\sn]'), wrong).otherwise(F.lit(False))
+
+
 def parse_value(value: Column, schema: T.StructType, typed: Column | None = None) -> tuple[Column, Column]:
     """Return (typed struct, rejection reason or NULL) for a JSON text column, which may be ``typed`` already."""
     typed = F.from_json(value, _with_corrupt(schema), JSON_OPTIONS) if typed is None else typed
     loose = F.from_json(value, _loose(schema), JSON_OPTIONS)
-    # The JSON reader ignores what follows an object and takes a number for a time.
+    # The JSON reader ignores what follows an object.
     empty = value.isNull() | ~value.rlike(r"^\s*\{[\s\S]*\}\s*$")
     # Where text follows a closing brace, the value must still be a single object.
     items = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))), F.lit(0))
     empty = empty | (value.rlike(r"\}\s*\S") & (items != 1))
-    times = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType))
-    number_for_time = value.rlike(rf'"(?:{times})"\s*:\s*-?[0-9]') if times else F.lit(False)
     reason = (
         F.when(empty, F.lit(MALFORMED))
         .when(typed.isNull(), F.lit(MALFORMED))
         .when(typed[CORRUPT].isNotNull(), F.when(loose[CORRUPT].isNull() & loose.isNotNull(), F.lit(MISTYPED)).otherwise(F.lit(MALFORMED)))
-        .when(number_for_time, F.lit(MISTYPED))
+        .when(_not_text(value, schema), F.lit(MISTYPED))
     )
     return typed, reason
 
