@@ -47,6 +47,10 @@ SENTENCES = {
     "apache-2-title-https": "apache license version 2 0 january 2004 https www apache org licenses",
     "mpl-2-title": "mozilla public license version 2 0",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "bsl-1-title": "boost software license version 1 0 august 17th 2003",
+    "epl-2-title": "eclipse public license v 2 0",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
     "cc-by-nc": "licensed under cc by nc 4 0",
@@ -93,6 +97,10 @@ RULES = (
     ("Apache-2.0", ("apache-2-title-https",)),
     ("MPL-2.0", ("mpl-2-title",)),
     ("MPL-2.0", ("mpl-2",)),
+    ("Zlib", ("zlib-grant",)),
+    ("Unlicense", ("unlicense",)),
+    ("BSL-1.0", ("bsl-1-title",)),
+    ("EPL-2.0", ("epl-2-title",)),
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
@@ -100,9 +108,12 @@ RULES = (
 )
 
 # A text without any of these words has no licence sentence.
-HINT = r"(?i)licen[cs]e|permission (?:is|to)|redistribution|copyright|free software"
+HINT = r"(?i)licen[cs]e|permission (?:is|to)|redistribution|copyright|free software|public domain"
 # Where a line names the holder of a copyright, the licence begins after it.
 HOLDER = r"(?im)^(\W*copyright\s+(?:\(c\)|©|[0-9\[<]).*)$"
+# Some licences name their organisation within a sentence. The known sentence has this in its place.
+NAMED = r"(?is)\bneither\s+the\s+names?\s+of\s.{1,300}?\snor\s+the\s+names\s+of\b"
+UNNAMED = "Neither the name of the copyright holder nor the names of"
 
 
 def _plain(text: Column) -> Column:
@@ -124,8 +135,9 @@ def find_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
     known = F.create_map(*[F.lit(x) for name, sentence in sentences.items() for x in (sentence, name)])
     texts = F.create_map(*[F.lit(x) for name, sentence in sentences.items() for x in (name, sentence)])
     ends = r"(?<=[.!?;:])\s+"
-    by_line = F.flatten(F.transform(F.split(text, r"\R"), lambda line: F.split(line, ends)))
-    bare = F.regexp_replace(F.regexp_replace(text, HOLDER, "$1\n\n"), r"(?m)^[ \t]*[#*/]+", "")
+    said = F.regexp_replace(text, NAMED, UNNAMED)
+    by_line = F.flatten(F.transform(F.split(said, r"\R"), lambda line: F.split(line, ends)))
+    bare = F.regexp_replace(F.regexp_replace(said, HOLDER, "$1\n\n"), r"(?m)^[ \t]*[#*/]+", "")
     blocks = F.transform(F.split(bare, r"\R[ \t]*\R\s*"), lambda block: F.regexp_replace(block, r"\s*\R\s*", " "))
     wrapped = F.flatten(F.transform(blocks, lambda block: F.concat(F.split(block, ends), F.split(block, r"(?<=[.!?])\s+"))))
 
@@ -139,7 +151,7 @@ def find_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
 
     none = F.array().cast("array<string>")
     out = docs.withColumn("_names", F.when(F.col(text).rlike(hint), F.array_distinct(F.concat(names(by_line), names(wrapped)))))
-    out = out.withColumn("_plain", F.when(F.size("_names") > 1, _plain(F.regexp_replace(text, r"\R\s*[#*/]+", " "))).otherwise(F.lit("")))
+    out = out.withColumn("_plain", F.when(F.size("_names") > 1, _plain(F.regexp_replace(said, r"\R\s*[#*/]+", " "))).otherwise(F.lit("")))
     ordered = F.transform(F.array_sort(F.transform("_names", place)), lambda p: p["name"])
     out = out.withColumn("license_sentences", F.coalesce(ordered, none))
 

@@ -9,6 +9,7 @@ them one more, so that each source's words meet its share.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,7 +84,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     whole = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0)))
     reached = F.col("_before") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
     missing = F.col("target") - whole * F.col("source_size")
-    return placed.select(key, source, "size", "source_size", "target", (whole + (reached <= missing).cast("int")).cast("int").alias("repeats"))
+    repeats = F.least(whole + (reached <= missing).cast("int"), F.lit(ceil(max_epochs)))  # documents without words would fit once more
+    return placed.select(key, source, "size", "source_size", "target", repeats.cast("int").alias("repeats"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:

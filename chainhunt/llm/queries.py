@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.size(of("entropy")).cast("long").alias("n_entropy"))
 
 
-def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that turns personal data into pseudonyms: the session's ``spark.chainhunt.pseudonymKey``.
+
+    Without that setting, each run draws a key of its own, so its pseudonyms can't be undone
+    and don't match those of other runs.
+    """
+    return spark.conf.get("spark.chainhunt.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced, and how much of each kind there was."""
-    out = pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
+    out = pseudonyms.pseudonymise(read_table(spark, folder, "documents"), pseudonym_key(spark))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("personal", lambda p: p["kind"] == kind)).cast("long").alias(f"n_{kind}")

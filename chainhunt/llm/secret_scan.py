@@ -37,7 +37,7 @@ ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme",
     r"^(?:sha(?:1|256|384|512)|md5)-",  # integrity digests
 )
-PATH = r"(?:[^/]+/){3,}"
+PATH = r"(?:[^/]+/){3}"
 # Unbroken runs of one kind of characters: words and numbers are long ones, random strings change every other character.
 RUN = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
 RUN_LENGTH = 3
@@ -56,8 +56,9 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     counts of the character that enters and of the one that leaves. A text shorter
     than the window is one window.
     """
+    # The window's size is part of the state, since measuring the text at each step would take ever longer.
     size = F.least(F.length(text), F.lit(window)).cast("double")
-    start = F.struct(F.lit("").alias("inside"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+    start = F.struct(F.lit("").alias("inside"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"), size.alias("size"))
 
     def count(inside: Column, char: Column) -> Column:
         return (F.length(inside) - F.length(F.replace(inside, char, F.lit("")))).cast("double")
@@ -68,19 +69,20 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
         had = count(state["inside"], first)
         return F.struct(F.when(full, F.substring(state["inside"], 2, window)).otherwise(state["inside"]).alias("inside"),
                         F.when(full, state["total"] - _term(had) + _term(had - 1)).otherwise(state["total"]).alias("total"),
-                        state["least"].alias("least"))
+                        state["least"].alias("least"), state["size"].alias("size"))
 
     def enter(state: Column, char: Column) -> Column:
         had = count(state["inside"], char)
         inside = F.concat(state["inside"], char)
         total = state["total"] - _term(had) + _term(had + 1)
         return F.struct(inside.alias("inside"), total.alias("total"),
-                        F.when(F.length(inside) >= size, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+                        F.when(F.length(inside) >= state["size"], F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+                        state["size"].alias("size"))
 
     def step(state: Column, char: Column) -> Column:
         return F.element_at(F.transform(F.array(leave(state)), lambda left: enter(left, char)), 1)
 
-    return F.aggregate(F.split(text, ""), start, step, lambda s: F.log2(size) - s["least"] / size)
+    return F.aggregate(F.split(text, ""), start, step, lambda s: F.log2(s["size"]) - s["least"] / s["size"])
 
 
 def random_string(text: Column, classes: Sequence[tuple[str, str, float]] = CLASSES, allowed: Sequence[str] = ALLOWED) -> Column:

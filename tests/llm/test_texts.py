@@ -1,7 +1,6 @@
 """Operators on texts, on small rows made up for these tests."""
 
 import base64
-import hashlib
 import os
 import re
 
@@ -62,6 +61,8 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_documents(docs).count() == got.repeats.sum()
     nothing = spark.createDataFrame([(1, None, None), (2, "a", "")], docs.schema)
     assert [r["size"] for r in mixing.mix_sources(nothing).collect()] == [0, 0]
+    capped = spark.createDataFrame([(1, "a", ""), (2, "a", "w"), (3, "b", "w " * 1000)], docs.schema)  # all of a is taken twice
+    assert {r.doc_id: r.repeats for r in mixing.mix_sources(capped).collect() if r.source == "a"} == {1: 2, 2: 2}
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
@@ -177,5 +178,27 @@ def test_standard_wrapped_licenses(spark):
     assert [got[i] for i in range(len(cases))] == [[name] for _, name in cases]
 
 
-def test_digest_of_packed_ids():
-    assert hashlib.sha256(np.array([1, 2], "<u4").tobytes()).hexdigest() == hashlib.sha256(b"\1\0\0\0\2\0\0\0").hexdigest()
+def test_licenses_that_name_their_organisation(spark):
+    bsd = ("Copyright 2008, {0}\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are\nmet:\n\n"
+           "    * Redistributions of source code must retain the above copyright\nnotice, this list of conditions and the following disclaimer.\n"
+           "    * Redistributions in binary form must reproduce the above\ncopyright notice, this list of conditions and the following disclaimer\nin the "
+           "documentation and/or other materials provided with the\ndistribution.\n    * Neither the name of {0} nor the names of its\ncontributors may be used to endorse or "
+           "promote products derived from\nthis software without specific prior written permission.\n")
+    zlib = ("This software is provided 'as-is', without any express or implied\nwarranty.\n\nPermission is granted to anyone to use this software for any purpose,\n"
+            "including commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:\n")
+    cases = [(bsd.format("Example Inc."), "BSD-3-Clause"), (bsd.format("the University of Somewhere, Dept. of Things,"), "BSD-3-Clause"), (zlib, "Zlib"),
+             ("This is free and unencumbered software released into the public domain.\n", "Unlicense"),
+             ("Boost Software License - Version 1.0 - August 17th, 2003\n\nMore.", "BSL-1.0"), ("Eclipse Public License - v 2.0\n\nMore.", "EPL-2.0")]
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(texts(spark, [t for t, _ in cases])).collect()}
+    assert [got[i] for i in range(len(cases))] == [[name] for _, name in cases]
+
+
+def test_very_long_strings(spark):
+    # Strings below are made up for this test.
+    rng = np.random.default_rng(8)
+    image = base64.b64encode(rng.bytes(750_000)).decode()
+    rows = ["x@" + "a." * 5000, "x@" + "a." * 20_000 + "test", "a/" * 4000, "a/" * 200_000, image, f"{'w ' * 200_000}a.b@mail.test"]
+    found = {r.doc_id: [s["kind"] for s in r.secrets] for r in secret_scan.scan_secrets(texts(spark, rows)).collect()}
+    assert found[4] == ["entropy"] and not any(found[i] for i in (0, 1, 2, 3, 5))
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(texts(spark, rows), "test key").collect()}
+    assert "a.b@mail.test" not in got[5].text and got[2].text == rows[2] and got[0].text == rows[0]
