@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainhunt.functions import iocs, rules
 from chainhunt.functions.lookup import attribute
-from chainhunt.operators.detectors import MINUTE, exploit_windows, keep_hits
+from chainhunt.operators.detectors import MINUTE, keep_hits
 from chainhunt.operators.filters import with_known_hash_flag
 
 
@@ -33,12 +35,37 @@ def instant_detections(web: DataFrame, intel: DataFrame, now: Column | None = No
     )
 
 
+def _union(name: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(name)))
+
+
+def _with_two_sources(hits: DataFrame, duration: str, keys: tuple[str, ...], source: str,
+                      results: dict[str, tuple[Column, Callable[[str], Column]]]) -> DataFrame:
+    """Aggregate hits by window and keys, with ``sources``: the two smallest addresses, however many attack.
+
+    ``results`` gives for each column how to aggregate hits, and how to merge such results.
+    Stored hits are first aggregated for each source. A window's task then gets one row for
+    each and keeps two addresses. A stream keeps all addresses of its open windows.
+    """
+    window = F.window("timestamp", duration).alias("window")
+    first = [column.alias(name) for name, (column, _) in results.items()]
+    if hits.isStreaming:
+        return hits.groupBy(window, *keys).agg(*first, F.array_sort(F.collect_set(source)).alias("sources"))
+    order = Window.partitionBy("window", *keys).orderBy(F.col(source).asc_nulls_last())
+    by_source = hits.groupBy(window, *keys, source).agg(*first).withColumn("_place", F.row_number().over(order))
+    return by_source.groupBy("window", *keys).agg(*[merge(name).alias(name) for name, (_, merge) in results.items()],
+                                                  F.array_sort(F.collect_list(F.when(F.col("_place") <= 2, F.col(source)))).alias("sources"))
+
+
 def attack_chains(
     web: DataFrame, intel: DataFrame, now: Column | None = None, duration: str = MINUTE, watermark: str | None = None
 ) -> DataFrame:
     """One chain per host-window with exploit requests, scored from the exploit
     signal and actor alone (the other three counts are zero)."""
-    w = exploit_windows(web, intel, duration, watermark)
+    hits = keep_hits(attribute(web, intel), rules.is_exploit(), watermark).withColumnRenamed("destination_hostname", "hostname")
+    w = _with_two_sources(hits, duration, ("hostname",), "source_ip", {
+        "exploit_attempts": (F.count(F.lit(1)), F.sum),
+        "known_actor": (F.min(F.when(rules.is_known_actor(), F.col("threat_actor"))), F.min)})
     known = F.col("known_actor").isNotNull()
     f = F.lit(False)
     zero = F.lit(0).cast("long")
@@ -52,7 +79,7 @@ def attack_chains(
         zero.alias("key_theft_count"),
         zero.alias("c2_count"),
         _now(now).alias("detection_time"),
-        rules.first_two_joined(F.col("exploit_source_ips")).alias("source_ips"),
+        rules.first_two_joined(F.col("sources")).alias("source_ips"),
         F.lit(rules.EMPTY_IOC_CONTEXT).alias("ioc_context"),
     )
 
@@ -92,6 +119,20 @@ def evidence_stream(web: DataFrame, files: DataFrame, process: DataFrame, networ
     return w.unionByName(fl).unionByName(p).unionByName(n)
 
 
+def evidence_of_records(records: DataFrame, ioc_hashes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The same as ``evidence_stream`` from rows of all four log topics in one table (see ``topics.scan_topics``)."""
+    def of(topic: str, value: Column) -> Column:
+        return F.when(F.col("topic") == topic, value)
+
+    web, files, process, network = "web-logs", "file-events", "process-events", "network-connections"
+    hit = F.coalesce(of(web, rules.is_exploit()), of(files, rules.is_webshell_drop(F.col("_known_hash"))), of(process, rules.is_key_theft()), of(network, rules.is_c2()))
+    return with_known_hash_flag(records, ioc_hashes).select(
+        F.coalesce(*[of(topic, F.lit(kind)) for topic, kind in zip((web, files, process, network), HIT_KINDS)]).alias("kind"),
+        "timestamp", F.coalesce("destination_hostname", "hostname").alias("hostname"), F.coalesce(hit, F.lit(False)).alias("hit"),
+        "source_ip", of(files, F.col("file_name")).alias("path"), of(files, F.col("file_hash")).alias("hash"),
+        of(process, F.col("command_line")).alias("command"), of(network, F.col("remote_address")).alias("url"), *keep)
+
+
 def hits_of(evidence: DataFrame, watermark: str | None = None) -> DataFrame:
     """Only the hits of an evidence stream, with non-NULL event time."""
     return keep_hits(evidence, F.col("hit"), watermark)
@@ -125,19 +166,15 @@ def correlate(
         F.when(F.col("url").contains(iocs.C2_TUNNEL_NAME), F.col("url")).alias("c2_ioc"),
         iocs.key_theft_indicator(path, F.col("command")).alias("kt_ioc"),
     )
-    g = prepared.groupBy(F.window("timestamp", duration).alias("window"), "hostname", *by).agg(
-        _count_kind("exploit").alias("exploit_count"),
-        _count_kind("webshell").alias("webshell_count"),
-        _count_kind("key_theft").alias("key_theft_count"),
-        _count_kind("c2").alias("c2_count"),
-        F.array_sort(F.collect_set("exploit_ip")).alias("sources"),
-        F.min("known_actor").alias("known_actor"),
-        F.collect_set("ws_pattern").alias("ws1"),
-        F.collect_set("ws_name").alias("ws2"),
-        F.collect_set("ws_hash").alias("ws3"),
-        F.array_sort(F.collect_set("c2_ioc")).alias("c2_indicators"),
-        F.bool_or("kt_ioc").alias("kt"),
-    )
+    g = _with_two_sources(prepared, duration, ("hostname", *by), "exploit_ip", {
+        **{f"{kind}_count": (_count_kind(kind), F.sum) for kind in HIT_KINDS},
+        "known_actor": (F.min("known_actor"), F.min),
+        "ws1": (F.collect_set("ws_pattern"), _union),
+        "ws2": (F.collect_set("ws_name"), _union),
+        "ws3": (F.collect_set("ws_hash"), _union),
+        "c2_indicators": (F.collect_set("c2_ioc"), _union),
+        "kt": (F.bool_or("kt_ioc"), F.bool_or),
+    })
     known = F.col("known_actor").isNotNull()
     webshells = F.array_sort(F.array_union(F.array_union(F.col("ws1"), F.col("ws2")), F.col("ws3")))
     return g.select(
@@ -152,7 +189,7 @@ def correlate(
         "exploit_count", "webshell_count", "key_theft_count", "c2_count",
         _now(now).alias("detection_time"),
         rules.first_two_joined(F.col("sources")).alias("source_ips"),
-        iocs.ioc_document(webshells, F.col("c2_indicators"), F.coalesce(F.col("kt"), F.lit(False))).alias("ioc_context"),
+        iocs.ioc_document(webshells, F.array_sort("c2_indicators"), F.coalesce(F.col("kt"), F.lit(False))).alias("ioc_context"),
     )
 
 
@@ -178,12 +215,12 @@ def correlated_attack_chains(
 
 
 def late_chain_corrections(
-    web: DataFrame, files: DataFrame, process: DataFrame, network: DataFrame, intel: DataFrame, ioc_hashes: DataFrame,
+    records: DataFrame, intel: DataFrame, ioc_hashes: DataFrame,
     allowance_seconds: int = 10, arrival: str = "msg_time",
 ) -> DataFrame:
     """Chains that a live job got wrong because records came late, as they should have been.
 
-    The typed logs carry their time of ``arrival``. A live job sees what arrives within
+    The records of all four logs, in one table, carry their time of ``arrival``. A live job sees what arrives within
     ``allowance_seconds`` of the end of its minute. ``kind`` tells whether the live chain
     is 'missing' or 'changed'; chains that agree give no row. Every hit counts for the
     full chains and, if in time, for the live ones, so the logs are read and grouped once.
@@ -191,7 +228,7 @@ def late_chain_corrections(
     minute = 60_000_000
     closes = (F.floor(F.unix_micros("timestamp") / F.lit(minute)) + 1) * minute + allowance_seconds * 1_000_000
     in_time = F.unix_micros(arrival) <= closes
-    hits = hits_of(evidence_stream(web, files, process, network, ioc_hashes, keep=(arrival,)))
+    hits = hits_of(evidence_of_records(records, ioc_hashes, keep=(arrival,)))
     views = F.when(in_time, F.array(F.lit("full"), F.lit("live"))).otherwise(F.array(F.lit("full")))
     both = correlate(hits.withColumn("view", F.explode(views)), intel, ioc_hashes, None, MINUTE, by=("view",))
     result = ("threat_actor", "risk_score", "exploit_count", "webshell_count", "key_theft_count", "c2_count", "source_ips", "ioc_context")

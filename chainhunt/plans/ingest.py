@@ -137,5 +137,5 @@ def chain_records_json(spark: SparkSession, folder: str) -> DataFrame:
 def late_chain_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Chains that live correlation got wrong because topic records came late."""
     t = LogTables(spark, folder)
-    logs = [topics.scan_topic(t.log_messages, topic, keep=("msg_time",)) for topic in ("web-logs", "file-events", "process-events", "network-connections")]
-    return chains.late_chain_corrections(*logs, t.threat_intel, t.ioc_hashes)
+    records = topics.scan_topics(t.log_messages, tuple(schemas.TABLE_TOPICS.values()), keep=("msg_time",))
+    return chains.late_chain_corrections(records, t.threat_intel, t.ioc_hashes)

@@ -141,8 +141,8 @@ def stream_dedup_web_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The access log stream without re-delivered copies, within a one-day allowance."""
     s = _settings(spark, "dedup_web_logs")
     web = stream_table(spark, folder, "web_logs")
-    await_all(start(jobs.stream_dedup(web, REPLAY_ALLOWANCE), s, s.sink()))
-    return spark.read.schema(schemas.WEB_LOGS).parquet(s.sink())
+    await_all(jobs.start_dedup(spark, web, s))
+    return _read_batches(spark, s.sink(), schemas.WEB_LOGS)
 
 
 def chained_alert_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,25 @@ def scan_topic(messages: DataFrame, topic: str, schema: T.StructType | None = No
     return c.where(F.col("_reason").isNull()).select(*keep, *[F.col("_rec")[f.name].alias(f.name) for f in schema.fields])
 
 
+def scan_topics(messages: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted records of several topics from one read, as rows of ``topic`` and all their fields.
+
+    Each record is parsed once, with its own topic's schema; fields of other topics are
+    NULL. Fields of the same name must have the same type.
+    """
+    schemas_ = {name: schemas.TOPIC_SCHEMAS[name] for name in names}
+    own = F.struct(*[F.when(F.col("topic") == name, F.from_json("value", _with_corrupt(schema), JSON_OPTIONS)).alias(name) for name, schema in schemas_.items()])
+    parsed = messages.where(F.col("topic").isin(*names)).select("*", F.explode(F.array(own)).alias("_recs"))
+    reason = F.lit(UNKNOWN_TOPIC)
+    holders: dict[str, list[Column]] = {}
+    for name, schema in schemas_.items():
+        record = F.col("_recs")[name]
+        reason = F.when(F.col("topic") == name, parse_value(F.col("value"), schema, record)[1]).otherwise(reason)
+        for f in schema.fields:
+            holders.setdefault(f.name, []).append(record[f.name])
+    return parsed.where(reason.isNull()).select("topic", *keep, *[F.coalesce(*found).alias(name) for name, found in holders.items()])
+
+
 def rejection_reason(messages: DataFrame) -> DataFrame:
     """All records with ``reason``: NULL when accepted, else why they were set aside.
 

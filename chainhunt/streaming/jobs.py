@@ -12,6 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chainhunt import schemas
 from chainhunt.functions import rules
@@ -118,20 +119,13 @@ def windowed_chain_stream(spark: SparkSession, messages: DataFrame, intel: DataF
     return chains.attack_chains(web, intel)
 
 
-def _evidence_from_topics(messages: DataFrame, ioc_hashes: DataFrame) -> DataFrame:
-    web = typed_topic(messages, "web-logs", keep=())
-    files = typed_topic(messages, "file-events", keep=())
-    process = typed_topic(messages, "process-events", keep=())
-    network = typed_topic(messages, "network-connections", keep=())
-    return chains.evidence_stream(web, files, process, network, ioc_hashes)
-
-
 def correlated_chain_stream(
     spark: SparkSession, messages: DataFrame, intel: DataFrame, ioc_hashes: DataFrame, settings: JobSettings
 ) -> DataFrame:
     """Four-topic correlation: one watermark over the union of all four inputs,
-    so a topic that sends nothing holds back nothing."""
-    evidence = with_control(_evidence_from_topics(messages, ioc_hashes), spark, settings)
+    which are read and parsed once, so a topic that sends nothing holds back nothing."""
+    records = topics.scan_topics(messages, tuple(schemas.TABLE_TOPICS.values()))
+    evidence = with_control(chains.evidence_of_records(records, ioc_hashes), spark, settings)
     evidence = drop_control(evidence.withWatermark("timestamp", settings.watermark))
     return chains.correlate(chains.hits_of(evidence), intel, ioc_hashes, None, detectors.MINUTE)
 
@@ -235,16 +229,39 @@ def hourly_rollup_stream(minute_chains_window: DataFrame) -> DataFrame:
     return g.select(F.col("hour.start").alias("hour_start"), "hostname", "chains", "exploits", "webshells", "key_thefts", "c2s", "max_risk_score")
 
 
-def stream_dedup(web: DataFrame, allowance: str = "10 minutes") -> DataFrame:
-    """Drop re-delivered copies that arrive within ``allowance`` of the first one.
+def start_dedup(spark: SparkSession, web: DataFrame, settings: JobSettings) -> StreamingQuery:
+    """Write the stream without re-delivered copies to the job's sink; ``settings.watermark`` is the allowance.
 
-    The first copy is always emitted, however old its event is: state expires by the
-    time of arrival, which never runs behind, so no row is dropped for being late. Rows
-    without a timestamp are passed through.
+    The clock is the largest event time of the batches before. Copies of a row are dropped
+    as long as its event time trails the clock by no more than the allowance. Older rows,
+    and rows without a time, are written as they come. Between batches the job keeps the
+    hashes of the rows that may still be repeated, in two folders that take turns: a batch
+    reads what the one before left, so one that is tried again finds the same.
     """
-    timed = web.where(F.col("timestamp").isNotNull()).withColumn("_arrival", F.current_timestamp())
-    first = timed.withWatermark("_arrival", allowance).dropDuplicatesWithinWatermark(web.columns).drop("_arrival")
-    return first.unionByName(web.where(F.col("timestamp").isNull()))
+    columns = web.columns
+    known = "a bigint, b bigint, timestamp timestamp"
+    marked = [part for c in columns for part in (F.col(c), F.col(c).isNull())]  # a hash alone passes over nulls
+    hashes = [F.xxhash64(F.lit(i), *marked).alias(name) for i, name in enumerate("ab")]
+    allowance = F.expr(f"INTERVAL {settings.watermark}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = session.createDataFrame([], known)
+        if batch_id:
+            seen = session.read.schema(known).parquet(settings.sink(f"seen/{(batch_id - 1) % 2}"))
+        clock = seen.agg(F.max("timestamp")).scalar()
+        batch = batch.persist()
+        try:
+            open_ = F.col("timestamp").isNotNull() & F.coalesce(F.col("timestamp") >= clock - allowance, F.lit(True))
+            fresh = batch.where(open_).select(*columns, *hashes).dropDuplicates(["a", "b"]).join(seen.select("a", "b"), ["a", "b"], "left_anti")
+            sinks.write_batch(fresh.select(*columns).unionByName(batch.where(~open_).select(*columns)), settings.sink(), batch_id)
+            later = batch.select("timestamp").union(seen.select("timestamp")).agg(F.max("timestamp")).scalar()
+            live = seen.union(fresh.select("a", "b", "timestamp")).where(F.col("timestamp") >= later - allowance)
+            live.write.mode("overwrite").parquet(settings.sink(f"seen/{batch_id % 2}"))
+        finally:
+            batch.unpersist()
+
+    return start_foreach(web, settings, handle)
 
 
 def replay_ingest_handler(out_root: str, topic_tables: dict[str, str]):

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainhunt.llm import jaccard, mixing, pieces, pseudonyms, toxicity
-from chainhunt.llm.queries import piece_model, toxicity_examples
+from chainhunt.llm.queries import piece_model, pseudonym_key, toxicity_examples
 from chainhunt.session import stored
 from chainhunt.sources.tables import read_table
 
-PSEUDONYM_KEY = "documents"
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are less like toxic labelled examples than like others."""
@@ -32,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    texts = pseudonyms.pseudonymise(docs, PSEUDONYM_KEY).select(docs.columns)
+    texts = pseudonyms.pseudonymise(docs, pseudonym_key(spark)).select(docs.columns)
     return texts.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else texts
 
 

@@ -91,8 +91,24 @@ def test_corrections_turn_live_chains_into_full_ones(spark, small):
 
     full = by_key(chains.correlated_attack_chains(*logs, t.threat_intel, t.ioc_hashes))
     live = by_key(chains.correlated_attack_chains(*[log.where(in_time) for log in logs], t.threat_intel, t.ioc_hashes))
-    got = chains.late_chain_corrections(*logs, t.threat_intel, t.ioc_hashes, allowance_seconds=-30)
+    records = topics.scan_topics(t.log_messages, ("web-logs", "file-events", "process-events", "network-connections"), keep=("msg_time",))
+    got = chains.late_chain_corrections(records, t.threat_intel, t.ioc_hashes, allowance_seconds=-30)
     assert {(r.window_time, r.hostname, r.kind) for r in got.collect()} == {
         (*key, "changed" if key in live else "missing") for key, chain in full.items() if live.get(key) != chain}
     assert {**live, **by_key(got)} == full and live != full
     assert ingest.late_chain_corrections(spark, small).columns == got.columns
+
+
+def test_chains_show_two_of_many_sources(spark):
+    import datetime as dt
+
+    at = dt.datetime(2026, 3, 4, 16, 20, tzinfo=dt.timezone.utc)
+    flood = [(at, f"10.0.{i // 250}.{i % 250}", None, "h", "/toolpane.aspx", None, "POST", None, None, None, None, None) for i in range(2000)] * 2
+    flood += [(at, ip, None, None, "/toolpane.aspx", None, "POST", None, None, None, None, None) for ip in ("b", None, "b")]  # made up, as the flood
+    web = spark.createDataFrame(flood, schemas.WEB_LOGS)
+    intel = spark.createDataFrame([("10.0.7.9", "Heron"), ("10.0.3.1", "Ibis")], schemas.THREAT_INTEL)
+    none = [spark.createDataFrame([], s) for s in (schemas.FILE_EVENTS, schemas.PROCESS_EVENTS, schemas.NETWORK_CONNECTIONS)]
+    hashes = spark.createDataFrame([], schemas.IOC_HASHES)
+    for got in (chains.attack_chains(web, intel), chains.correlated_attack_chains(web, *none, intel, hashes)):
+        assert sorted((r.hostname or "", r.exploit_count, r.source_ips, r.threat_actor) for r in got.collect()) == [
+            ("", 3, "b", "Unknown"), ("h", 4000, "10.0.0.0,10.0.0.1", "Heron")]

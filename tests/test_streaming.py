@@ -70,25 +70,27 @@ def test_replay_ingest_accounts_for_every_record(spark, tiny):
         assert r.rejected == rejected.get(topic, 0)
 
 
-def test_stream_dedup_keeps_late_first_copies(spark, tmp_path):
+def test_stream_dedup_measures_its_allowance_on_timestamps(spark, tmp_path):
     import datetime as dt
 
     from chainhunt import schemas
     from chainhunt.streaming import jobs
-    from chainhunt.streaming.runner import JobSettings, await_all, start
-
-    def deliver(minute, path):
-        ts = dt.datetime(2026, 2, 9, 10, minute, tzinfo=dt.timezone.utc)
-        row = (ts, "192.0.2.1", "192.0.2.2", "h", path, None, "GET", None, "test-agent", 200, 1, None)
-        spark.createDataFrame([row, row], schemas.WEB_LOGS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
-
-    settings = JobSettings("dedup", str(tmp_path / "job"))
-    # Made-up deliveries: the second one is half an hour older, the third repeats the first.
-    for minute, path in ((40, "/new"), (10, "/old"), (40, "/new")):
-        deliver(minute, path)
+    from chainhunt.streaming.runner import JobSettings, await_all
+
+    def deliver(rows):
+        made = [(minute is not None and dt.datetime(2026, 2, 9, 10, minute, tzinfo=dt.timezone.utc) or None, "192.0.2.1", "192.0.2.2", "h", path, None, "GET",
+                 None, "test-agent", 200, 1, None) for minute, path in rows]
+        spark.createDataFrame(made, schemas.WEB_LOGS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+
+    settings = JobSettings("dedup", str(tmp_path / "job"), watermark="10 minutes")
+    # Made-up deliveries: copies in one and in several batches, late first copies, a copy after the allowance, and rows without a time.
+    for rows in ([(40, "/new"), (40, "/new"), (None, "/none"), (None, "/none")], [(10, "/old"), (40, "/new"), (35, "/late")], [(45, "/on"), (35, "/late"), (40, "/new")],
+                 [(59, "/end")], [(40, "/new"), (59, "/end")]):
+        deliver(rows)
         web = spark.readStream.schema(schemas.WEB_LOGS).parquet(str(tmp_path / "in"))
-        await_all(start(jobs.stream_dedup(web), settings, settings.sink()))
-    assert sorted(r.url_path for r in spark.read.parquet(settings.sink()).collect()) == ["/new", "/old"]
+        await_all(jobs.start_dedup(spark, web, settings))
+    found = sorted(r.url_path for r in spark.read.schema(schemas.WEB_LOGS).parquet(settings.sink()).collect())
+    assert found == ["/end", "/late", "/new", "/new", "/none", "/none", "/old", "/on"]
 
 
 def test_jobs_keep_rejects_and_count_late_rows(spark, tmp_path):
