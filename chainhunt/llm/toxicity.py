@@ -10,7 +10,7 @@ in common and the examples themselves are the evidence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,6 +28,8 @@ BLOCK = 512
 # Words in most examples, which are compared by a matrix product, and texts compared at once.
 COMMON_WORDS = 512
 TEXTS_AT_ONCE = 64
+# Words of the index that are summed up at once while it is built.
+PART = 1 << 19
 
 
 def _word_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, Words]]:
@@ -145,14 +147,15 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
                 yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()).slice(at, size), *[batch.column(i).slice(at, size) for i in (1, 2)],
                                                   *[pa.array(p, pa.binary()) for p in packed]], ["key", "hash", "toxic", "words", "n"])
 
-    rows = examples.mapInArrow(pack, "key long, hash long, toxic int, words binary, n binary").toArrow().combine_chunks()
+    rows = examples.mapInArrow(pack, "key long, hash long, toxic int, words binary, n binary").toArrow()
     sizes = pc.binary_length(rows["words"]).to_numpy() // 8
     hashes, counts = (_unpacked(rows[name], kind) for name, kind in (("words", np.uint64), ("n", np.int32)))
     rows = rows.select(["key", "hash", "toxic"])
-    vocabulary = np.unique(hashes)
+    vocabulary = np.sort(hashes)
+    vocabulary = vocabulary[np.append(True, vocabulary[1:] != vocabulary[:-1])] if len(vocabulary) else vocabulary
     word = np.empty(len(hashes), np.int32)
-    for at in range(0, len(word), 1 << 20):
-        word[at:at + (1 << 20)] = np.searchsorted(vocabulary, hashes[at:at + (1 << 20)])
+    for at in range(0, len(word), PART):
+        word[at:at + PART] = np.searchsorted(vocabulary, hashes[at:at + PART])
     del hashes
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +172,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     seen = np.zeros(len(vocabulary) + 1)
     seen[df["word"].to_numpy(np.int64)] = df["n"]
     texts, seen[-1] = seen[-1], 0
-    return _index(*[rows[c].to_numpy().astype(np.int64) for c in rows.column_names], sizes, counts, word, vocabulary, np.log((1 + texts) / (1 + seen)) + 1)
+    postings = [word, counts]  # handed over, so that they can be freed on the way
+    del word, counts
+    return _index(*[rows[c].to_numpy().astype(np.int64) for c in rows.column_names], sizes, postings, vocabulary, np.log((1 + texts) / (1 + seen)) + 1)
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -178,26 +183,51 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
         [c.offset, c.offset + len(c)]])].view(kind) for c in column.chunks if len(c)]])
 
 
-def _index(ids: np.ndarray, text_hash: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, counts: np.ndarray, word: np.ndarray,
+def _sums(places_: np.ndarray, values: Callable[[slice], np.ndarray], size: int) -> np.ndarray:
+    """Sum of the values at each place, a part at a time, since whole arrays of doubles would fill the driver's memory."""
+    total = np.zeros(size)
+    for at in range(0, len(places_), PART):
+        part = slice(at, at + PART)
+        total += np.bincount(places_[part], values(part), minlength=size)
+    return total
+
+
+def _by_word(word: np.ndarray, example: np.ndarray, weight: np.ndarray, size: int) -> list[np.ndarray]:
+    """The postings sorted by word, then example, a range of words at a time."""
+    out, at, step = [np.empty_like(a) for a in (word, example, weight)], 0, size // 16 + 1
+    for low in range(0, size, step):
+        own = np.flatnonzero((word >= low) & (word < low + step))
+        own = own[np.lexsort((example[own], word[own]))]
+        for target, source in zip(out, (word, example, weight)):
+            target[at:at + len(own)] = source[own]
+        at += len(own)
+    return out
+
+
+def _index(ids: np.ndarray, text_hash: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, postings: list[np.ndarray],
            vocabulary: np.ndarray, rarity: np.ndarray) -> Examples:
+    counts, word = postings.pop(), postings.pop()
     example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-    among_toxic = np.bincount(word, toxic[example], minlength=len(vocabulary))
-    lean = np.log2(2 + among_toxic / np.maximum(np.bincount(word, minlength=len(vocabulary)) - among_toxic, 1))
-    weight = np.log(counts.astype(np.float32)) + np.float32(1)
+    among_toxic = _sums(word, lambda part: toxic[example[part]], len(vocabulary))
+    lean = np.log2(2 + among_toxic / np.maximum(_sums(word, lambda part: toxic[example[part]] == 0, len(vocabulary)), 1))
+    weight = counts.astype(np.float32)
+    del counts
+    np.log(weight, out=weight)
+    weight += np.float32(1)
     weight *= (rarity[:-1] * lean).astype(np.float32)[word]
-    weight /= np.sqrt(np.bincount(example, weight**2, minlength=len(ids))).astype(np.float32)[example]
+    weight /= np.sqrt(_sums(example, lambda part: weight[part]**2, len(ids))).astype(np.float32)[example]
     # Examples with the same heaviest word stand together, which keeps the highest weights of other blocks low.
     heaviest = np.full(len(ids), -1)
     top = np.zeros(len(ids), np.float32)
     np.maximum.at(top, example, weight)
-    heaviest[example[weight == top[example]]] = word[weight == top[example]]
+    highest = np.flatnonzero(weight == top[example])
+    heaviest[example[highest]] = word[highest]
     order = np.argsort(heaviest, kind="stable")
     place = np.empty(len(ids), np.int32)
     place[order] = np.arange(len(ids))
     example, ids, toxic, ties = place[example], ids[order], toxic[order], np.argsort(np.argsort(text_hash[order]))
-    order = np.argsort(word.astype(np.int64) * max(len(ids), 1) + example)
-    word, example, weight = word[order], example[order], weight[order]
-    block = example // BLOCK
+    word, example, weight = _by_word(word, example, weight, len(vocabulary))
+    block = (example // BLOCK).astype(np.int16)
     start = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1]))) if len(word) else np.zeros(0, np.int64)
     highest = np.maximum.reduceat(weight, start) if len(word) else weight
     prior = min((toxic.sum() + 0.5) / (len(ids) + 10), 0.49)
