@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainhunt.llm.words import Words, places, word_slices
+from chainhunt.session import stored
 
 # Labelled examples that the index may hold.
 MAX_EXAMPLES = 20_000
@@ -147,16 +148,14 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
                 yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()).slice(at, size), *[batch.column(i).slice(at, size) for i in (1, 2)],
                                                   *[pa.array(p, pa.binary()) for p in packed]], ["key", "hash", "toxic", "words", "n"])
 
-    rows = examples.mapInArrow(pack, "key long, hash long, toxic int, words binary, n binary").toArrow()
-    sizes = pc.binary_length(rows["words"]).to_numpy() // 8
-    hashes, counts = (_unpacked(rows[name], kind) for name, kind in (("words", np.uint64), ("n", np.int32)))
-    rows = rows.select(["key", "hash", "toxic"])
-    vocabulary = np.sort(hashes)
-    vocabulary = vocabulary[np.append(True, vocabulary[1:] != vocabulary[:-1])] if len(vocabulary) else vocabulary
-    word = np.empty(len(hashes), np.int32)
-    for at in range(0, len(word), PART):
-        word[at:at + PART] = np.searchsorted(vocabulary, hashes[at:at + PART])
-    del hashes
+    packed = stored(examples.mapInArrow(pack, "key long, hash long, toxic int, words binary, n binary"), "toxicity-examples")
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_unpacked(batch.column(3), np.int64)))], ["word"])
+
+    words = packed.mapInArrow(distinct, "word long").distinct().toArrow()
+    vocabulary = np.sort(words["word"].to_numpy().view(np.uint64))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary) + 1, np.int64)
@@ -172,15 +171,32 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     seen = np.zeros(len(vocabulary) + 1)
     seen[df["word"].to_numpy(np.int64)] = df["n"]
     texts, seen[-1] = seen[-1], 0
-    postings = [word, counts]  # handed over, so that they can be freed on the way
-    del word, counts
-    return _index(*[rows[c].to_numpy().astype(np.int64) for c in rows.column_names], sizes, postings, vocabulary, np.log((1 + texts) / (1 + seen)) + 1)
+    rarity = np.log((1 + texts) / (1 + seen)) + 1
+
+    # One task builds the index of the bounded examples, so that the driver only passes it on.
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, values in vars(_index(list(batches), vocabulary, rarity)).items():
+            values = np.asarray(values)
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([values.dtype.str]), pa.array([values.tobytes()], pa.binary())], ["name", "type", "data"])
 
+    parts = packed.coalesce(1).mapInArrow(build, "name string, type string, data binary").toArrow()
+    arrays = {name: np.frombuffer(chunk.buffers()[2], kind, data.size // np.dtype(kind).itemsize, chunk_at)
+              for name, kind, (chunk, chunk_at, data) in zip(parts["name"].to_pylist(), parts["type"].to_pylist(), _values(parts["data"]))}
+    return Examples(**{**arrays, "prior": float(arrays["prior"][0])}) if arrays else _index([], vocabulary, rarity)
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+
+def _values(column: pa.ChunkedArray) -> Iterator[tuple[pa.Array, int, pa.Buffer]]:
+    """Each value of a binary column with its array and where its bytes begin there, without a copy."""
+    for chunk in column.chunks:
+        offsets = np.frombuffer(chunk.buffers()[1], np.int32)
+        for i in range(len(chunk)):
+            yield chunk, int(offsets[chunk.offset + i]), chunk[i].as_buffer()
+
+
+def _unpacked(packed: pa.Array, kind: type) -> np.ndarray:
     """The packed numbers of all rows, one after another."""
-    return np.concatenate([np.zeros(0, kind), *[np.frombuffer(c.buffers()[2] or b"", np.uint8)[slice(*np.frombuffer(c.buffers()[1], np.int32)[
-        [c.offset, c.offset + len(c)]])].view(kind) for c in column.chunks if len(c)]])
+    first, end = np.frombuffer(packed.buffers()[1], np.int32)[[packed.offset, packed.offset + len(packed)]] if len(packed) else (0, 0)
+    return np.frombuffer(packed.buffers()[2] or b"", np.uint8)[first:end].view(kind)
 
 
 def _sums(places_: np.ndarray, values: Callable[[slice], np.ndarray], size: int) -> np.ndarray:
@@ -204,9 +220,15 @@ def _by_word(word: np.ndarray, example: np.ndarray, weight: np.ndarray, size: in
     return out
 
 
-def _index(ids: np.ndarray, text_hash: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, postings: list[np.ndarray],
-           vocabulary: np.ndarray, rarity: np.ndarray) -> Examples:
-    counts, word = postings.pop(), postings.pop()
+def _index(packed: list[pa.RecordBatch], vocabulary: np.ndarray, rarity: np.ndarray) -> Examples:
+    """The index of all examples, given by key, hash, label, and packed words and counts."""
+    def numbers(column: int, kind: type, of: Callable[[pa.Array], np.ndarray] = lambda a: a.to_numpy(zero_copy_only=False)) -> np.ndarray:
+        return np.concatenate([np.zeros(0, kind), *[of(batch.column(column)).astype(kind, copy=False) for batch in packed]])
+
+    ids, text_hash, toxic = (numbers(i, np.int64) for i in range(3))
+    sizes = numbers(3, np.int64, lambda a: pc.binary_length(a).to_numpy(zero_copy_only=False) // 8)
+    word = numbers(3, np.int32, lambda a: np.searchsorted(vocabulary, _unpacked(a, np.uint64)))
+    counts = numbers(4, np.int32, lambda a: _unpacked(a, np.int32))
     example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
     among_toxic = _sums(word, lambda part: toxic[example[part]], len(vocabulary))
     lean = np.log2(2 + among_toxic / np.maximum(_sums(word, lambda part: toxic[example[part]] == 0, len(vocabulary)), 1))
