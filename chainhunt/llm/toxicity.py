@@ -175,8 +175,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
 
     # One task builds the index of the bounded examples, so that the driver only passes it on.
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, values in vars(_index(list(batches), vocabulary, rarity)).items():
-            values = np.asarray(values)
+        index = vars(_index(list(batches), vocabulary, rarity))
+        for name in list(index):
+            values = np.asarray(index.pop(name))
             yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([values.dtype.str]), pa.array([values.tobytes()], pa.binary())], ["name", "type", "data"])
 
     parts = packed.coalesce(1).mapInArrow(build, "name string, type string, data binary").toArrow()
@@ -221,7 +222,7 @@ def _by_word(word: np.ndarray, example: np.ndarray, weight: np.ndarray, size: in
 
 
 def _index(packed: list[pa.RecordBatch], vocabulary: np.ndarray, rarity: np.ndarray) -> Examples:
-    """The index of all examples, given by key, hash, label, and packed words and counts."""
+    """The index of all examples, given by key, hash, label, and packed words and counts; empties the list on the way."""
     def numbers(column: int, kind: type, of: Callable[[pa.Array], np.ndarray] = lambda a: a.to_numpy(zero_copy_only=False)) -> np.ndarray:
         return np.concatenate([np.zeros(0, kind), *[of(batch.column(column)).astype(kind, copy=False) for batch in packed]])
 
@@ -229,6 +230,7 @@ def _index(packed: list[pa.RecordBatch], vocabulary: np.ndarray, rarity: np.ndar
     sizes = numbers(3, np.int64, lambda a: pc.binary_length(a).to_numpy(zero_copy_only=False) // 8)
     word = numbers(3, np.int32, lambda a: np.searchsorted(vocabulary, _unpacked(a, np.uint64)))
     counts = numbers(4, np.int32, lambda a: _unpacked(a, np.int32))
+    packed.clear()
     example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
     among_toxic = _sums(word, lambda part: toxic[example[part]], len(vocabulary))
     lean = np.log2(2 + among_toxic / np.maximum(_sums(word, lambda part: toxic[example[part]] == 0, len(vocabulary)), 1))
