@@ -167,9 +167,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
 
-    df = docs.select(text).mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    df = docs.select(text).mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     seen = np.zeros(len(vocabulary) + 1)
-    seen[df["word"].to_numpy(np.int64)] = df["n"]
+    seen[df["word"].to_numpy()] = df["n"].to_numpy()
     texts, seen[-1] = seen[-1], 0
     rarity = np.log((1 + texts) / (1 + seen)) + 1
 
