@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainhunt.operators import ancestry, approx, hunting, incidents
+from chainhunt.operators import ancestry, approx, evidence, hunting, incidents, sweep
 from chainhunt.plans import batch
 from chainhunt.sources.tables import LogTables
 
@@ -90,3 +90,16 @@ def cross_host_incidents(spark: SparkSession, folder: str) -> DataFrame:
 def host_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Day-over-day change of each host's highest correlated risk score."""
     return incidents.host_risk_trend(batch.correlated_attack_chains(spark, folder))
+
+
+def evidence_processes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every webshell drop and C2 connection with the process behind it."""
+    t = LogTables(spark, folder)
+    return evidence.evidence_processes(t.file_events, t.network_connections, t.process_events, t.ioc_hashes)
+
+
+def indicator_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Known indicators in any text field of the four logs."""
+    t = LogTables(spark, folder)
+    logs = {name: getattr(t, name) for name in ("web_logs", "process_events", "file_events", "network_connections")}
+    return sweep.indicator_sweep(logs, sweep.indicators(t.threat_intel, t.ioc_hashes))

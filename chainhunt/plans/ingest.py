@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainhunt import schemas
 from chainhunt.functions import rules
-from chainhunt.operators import chains, filters, quality
+from chainhunt.operators import chains, filters, quality, topic_profile
 from chainhunt.plans import batch
 from chainhunt.session import work_dir
 from chainhunt.sources import sinks, topics
@@ -68,6 +68,11 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_messages(_messages(spark, folder))
 
 
+def topic_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types that each topic's records carry."""
+    return topic_profile.topic_schema_profile(_messages(spark, folder))
+
+
 def dedup_web_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The access log without re-delivered copies."""
     return quality.dedup_rows(LogTables(spark, folder).web_logs)

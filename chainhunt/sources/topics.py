@@ -66,17 +66,21 @@ def _not_text(value: Column, schema: T.StructType) -> Column:
     return F.when(value.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[^"\sn]'), wrong).otherwise(F.lit(False))
 
 
+def no_object(value: Column) -> Column:
+    """True unless the text is braces around something, and a single value where text follows a closing brace.
+
+    The JSON reader ignores what follows an object, so it can't tell.
+    """
+    items = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))), F.lit(0))
+    return value.isNull() | ~value.rlike(r"^\s*\{[\s\S]*\}\s*$") | (value.rlike(r"\}\s*\S") & (items != 1))
+
+
 def parse_value(value: Column, schema: T.StructType, typed: Column | None = None) -> tuple[Column, Column]:
     """Return (typed struct, rejection reason or NULL) for a JSON text column, which may be ``typed`` already."""
     typed = F.from_json(value, _with_corrupt(schema), JSON_OPTIONS) if typed is None else typed
     loose = F.from_json(value, _loose(schema), JSON_OPTIONS)
-    # The JSON reader ignores what follows an object.
-    empty = value.isNull() | ~value.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    # Where text follows a closing brace, the value must still be a single object.
-    items = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))), F.lit(0))
-    empty = empty | (value.rlike(r"\}\s*\S") & (items != 1))
     reason = (
-        F.when(empty, F.lit(MALFORMED))
+        F.when(no_object(value), F.lit(MALFORMED))
         .when(typed.isNull(), F.lit(MALFORMED))
         .when(typed[CORRUPT].isNotNull(), F.when(loose[CORRUPT].isNull() & loose.isNotNull(), F.lit(MISTYPED)).otherwise(F.lit(MALFORMED)))
         .when(_not_text(value, schema), F.lit(MISTYPED))

@@ -103,7 +103,7 @@ def start(
     return writer.start()
 
 
-def start_foreach(df: DataFrame, settings: JobSettings, handler) -> StreamingQuery:
+def start_foreach(df: DataFrame, settings: JobSettings, handler, output_mode: str = "append") -> StreamingQuery:
     """Start a named query whose micro-batches go to ``handler(batch_df, batch_id)``."""
     spark = df.sparkSession
     if settings.shuffle_partitions:
@@ -112,6 +112,7 @@ def start_foreach(df: DataFrame, settings: JobSettings, handler) -> StreamingQue
         df.writeStream.queryName(settings.name)
         .foreachBatch(handler)
         .option("checkpointLocation", settings.checkpoint)
+        .outputMode(output_mode)
         .trigger(**settings.trigger)
         .start()
     )
