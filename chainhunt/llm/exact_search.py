@@ -56,7 +56,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", ve
     Components count as floor(``scale`` x component), so scores are exact whole numbers;
     one beyond 64 bits raises an error. Returns query_id, rank (from 1), vec_id and score;
     ties go to the smaller key. Null vectors and those with a null or non-finite component
-    take no part. All vectors must have the same length. Without vectors or queries the
+    take no part. Rows that repeat a key count once. All vectors must have the same length. Without vectors or queries the
     result is empty.
     """
     vectors, queries = vectors.where(usable(vector, zero=True)), queries.where(usable(vector, zero=True))

@@ -143,7 +143,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
     Returns query_id, rank (from 1), vec_id and score, the exact distance; ties go to the
     smaller key. All vectors are indexed. Null and zero vectors and those with a null or
     non-finite component take no part. A wider ``beam`` finds more of the true neighbours.
-    All vectors must have the same length. Without vectors or queries the result is empty.
+    Rows that repeat a key count once. All vectors must have the same length. Without vectors or queries the result is empty.
     """
     vectors, queries = vectors.where(usable(vector, zero=False)), queries.where(usable(vector, zero=False))
     return search_shards(vectors, queries, key, vector, k, shard_rows, _graph_index(k, beam), False, "distance")

@@ -27,19 +27,28 @@ def search_shards(vectors: DataFrame, queries: DataFrame, key: str, vector: str,
     Vectors are dealt into shards of about ``shard_rows`` by a hash of their key, so that
     no value gathers in one. Each shard's rows reach a task first; ``build`` turns them
     into an index. The queries follow and are answered a batch at a time, so a task holds
-    one shard and one batch of queries, however many there are.
+    one shard and one batch of queries, however many there are. Rows that repeat a key
+    count once, with the smallest vector if they differ.
     """
     shards = max(1, -(-vectors.count() // shard_rows))
     columns = [F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector")]
     rows = vectors.select(*columns, F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("kind"))
     asked = queries.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("kind"))
-    dealt = rows.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "kind", "key")
+    dealt = rows.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "kind", "key", "vector")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, search = -1, [], None
+        current, held, search, last = -1, [], None, None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             keys, shard, kind = (batch.column(i).to_numpy() for i in (0, 2, 3))
             matrix = batch.column(1).flatten().to_numpy().reshape(len(keys), -1)
+            # Rows are sorted, so copies follow each other.
+            fresh = np.append((shard[0], kind[0], keys[0]) != last, (np.diff(shard) != 0) | (np.diff(kind) != 0) | (np.diff(keys) != 0))
+            last = shard[-1], kind[-1], keys[-1]
+            keys, shard, kind, matrix = keys[fresh], shard[fresh], kind[fresh], matrix[fresh]
+            if not len(keys):
+                continue
             cuts = np.flatnonzero(np.append(True, (np.diff(shard) != 0) | (np.diff(kind) != 0)))
             for a, b in zip(cuts, np.append(cuts[1:], len(keys))):
                 if shard[a] != current:
