@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def _folded(text: Column) -> Column:
-    return F.translate(text, UPPER, LOWER)
-
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("[a-z0-9]+"), F.lit(0))
+    """ASCII words in lower case. Two other letters would turn into ASCII ones, and so are taken out first."""
+    for letter in ("\u212a", "\u0130"):
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), F.lit(0))
 
 
 def indicators(intel: DataFrame, ioc_hashes: DataFrame) -> DataFrame:
@@ -32,11 +29,11 @@ def indicator_sweep(logs: dict[str, DataFrame], known: DataFrame) -> DataFrame:
     ``logs`` maps names to tables with a ``timestamp`` and a ``hostname`` (or
     ``destination_hostname``). A field holds an indicator if no ASCII letter or digit touches
     it on either side; ASCII case doesn't matter. Every word of an indicator is then a whole
-    word of the field, so rows meet indicators in a join on the longest word, and only those
-    that meet are searched. Indicators without any ASCII word meet every row.
+    word of the field, so rows meet indicators in a join on the last of its longest words, and
+    only those that meet are searched. Indicators without any ASCII word meet every row.
     """
-    by_length = F.array_sort(F.transform(_words(_folded(F.col("indicator"))), lambda w: F.struct((-F.length(w)).alias("n"), w.alias("word"))))
-    pattern = F.concat(F.lit(r"(?<![a-z0-9])\Q"), F.replace(_folded(F.col("indicator")), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![a-z0-9])"))
+    by_length = F.array_sort(F.transform(_words(F.col("indicator")), lambda w, i: F.struct((-F.length(w)).alias("n"), (-i).alias("i"), w.alias("word"))))
+    pattern = F.concat(F.lit(r"(?i)(?<![a-z0-9])\Q"), F.replace(F.col("indicator"), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![a-z0-9])"))
     keyed = known.select("kind", "indicator", F.coalesce(F.get(by_length, F.lit(0))["word"], F.lit("")).alias("_word"), pattern.alias("_pattern"))
     return reduce(DataFrame.unionByName, [_sweep_log(name, log, keyed) for name, log in logs.items()])
 
@@ -44,10 +41,12 @@ def indicator_sweep(logs: dict[str, DataFrame], known: DataFrame) -> DataFrame:
 def _sweep_log(name: str, log: DataFrame, keyed: DataFrame) -> DataFrame:
     fields = [f.name for f in log.schema.fields if isinstance(f.dataType, T.StringType)]
     host = "destination_hostname" if "destination_hostname" in log.columns else "hostname"
-    texts = F.array(*[F.struct(F.lit(f).alias("field"), _folded(F.col(f)).alias("text")) for f in fields])
-    words = F.array_distinct(F.concat(F.array(F.lit("")), _words(_folded(F.concat_ws("\n", *fields)))))
-    met = log.select("timestamp", F.col(host).alias("_host"), texts.alias("_texts"), F.explode(words).alias("_word")).join(keyed, "_word")
-    held = met.select("kind", "indicator", "timestamp", "_host", "_pattern", F.inline("_texts")).where(F.expr("text rlike _pattern"))
+    texts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_{i}").alias("text")) for i, f in enumerate(fields)])
+    words = F.array_distinct(F.concat(F.array(F.lit("")), _words(F.concat_ws("\n", *fields))))
+    met = log.select("timestamp", F.col(host).alias("_host"), *[F.col(f).alias(f"_{i}") for i, f in enumerate(fields)], F.explode(words).alias("_word")).join(keyed, "_word")
+    # The pattern is built anew for each text, so only fields with the word get to it.
+    held = met.select("kind", "indicator", "timestamp", "_host", "_word", "_pattern", F.inline(texts)).where(
+        F.contains(F.lower("text"), F.col("_word")) & F.expr("text rlike _pattern"))
     # Counted by host first, so that no task holds the hosts of a common indicator.
     key = ("kind", "indicator", "field")
     by_host = held.groupBy(*key, "_host").agg(F.count("*").alias("events"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
