@@ -15,13 +15,14 @@ def _value_key():
     return F.unhex(F.sha2(F.col("value"), 256))
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
+def dedup_rows(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct row (all columns equal, NULL equal to NULL).
 
-    Copies collapse in the map-side partial aggregation, so even a row
-    re-delivered millions of times costs one shuffled row per partition.
+    Rows are dealt out first, by the columns ``by`` or else by all, and copies collapse
+    where they meet. Collapsing them before as well would hold nearly all rows of an
+    input split in memory, since few rows of a log have copies.
     """
-    return df.dropDuplicates()
+    return df.repartition(*(by or df.columns)).dropDuplicates()
 
 
 def duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -29,3 +29,9 @@ def test_scan_prunes_columns_and_pushes_topic_filter(spark, small):
     p = plan(ingest.scan_web_logs(spark, small))
     assert "EqualTo(topic,web-logs)" in p
     assert "msg_key" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_copies_merge_only_after_rows_are_dealt_out(spark, small):
+    # Merging them before would hold a whole input split in memory.
+    before = plan(ingest.dedup_web_logs(spark, small)).split("Exchange hashpartitioning(")
+    assert len(before) == 2 and "Aggregate" in before[0] and "Aggregate" not in before[1]
