@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhunt.functions import rules
@@ -15,6 +15,12 @@ def _value_key():
     return F.unhex(F.sha2(F.col("value"), 256))
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes, ``a`` and ``b``, that together tell rows apart (NULL is a value)."""
+    marked = [part for c in columns for part in (F.col(c), F.col(c).isNull())]  # a hash alone passes over nulls
+    return [F.xxhash64(F.lit(i), *marked).alias(name) for i, name in enumerate("ab")]
+
+
 def dedup_rows(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct row (all columns equal, NULL equal to NULL).
 
@@ -28,12 +34,12 @@ def dedup_rows(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: total rows, distinct rows and exact repeats.
 
-    One aggregation per table: rows are grouped on all columns (copies merge
-    map-side), then the groups are counted and their sizes summed.
+    One aggregation per table: rows are grouped by their hashes, so that no text is
+    shuffled (copies merge map-side), then the groups are counted and their sizes summed.
     """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        groups = df.select(*row_hashes(df.columns)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),

@@ -35,3 +35,8 @@ def test_copies_merge_only_after_rows_are_dealt_out(spark, small):
     # Merging them before would hold a whole input split in memory.
     before = plan(ingest.dedup_web_logs(spark, small)).split("Exchange hashpartitioning(")
     assert len(before) == 2 and "Aggregate" in before[0] and "Aggregate" not in before[1]
+
+
+def test_duplicate_report_shuffles_no_text(spark, small):
+    exchanges = [line for line in plan(ingest.duplicate_report(spark, small)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(exchanges) == 4 and not any(name in line for line in exchanges for name in ("url_path", "file_name", "command_line", "remote_address"))

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from chainhunt import schemas
-from chainhunt.operators import analytics, filters, hunting
+from chainhunt.operators import analytics, filters, hunting, quality
 from chainhunt.plans import ingest, live
 
 T0 = dt.datetime(2026, 3, 4, 16, 20, tzinfo=dt.timezone.utc)
@@ -66,3 +66,9 @@ def test_live_preview_and_actor_metrics(spark, tiny):
     want = known.groupby([time[known.index].dt.floor("h") + dt.timedelta(hours=1), "threat_actor"]).size()
     got = {(r.window_time, r.threat_actor): r.metric_value for r in live.actor_analytics_stream(spark, tiny).collect()}
     assert got == {(t.to_pydatetime(), actor): n for (t, actor), n in want.items()}
+
+
+def test_duplicate_report_tells_nulls_apart(spark):
+    rows = [("a", None), (None, "a"), (None, None), (None, None), ("a", None), ("", "a"), ("a", "")]
+    found = quality.duplicate_report({"t": spark.createDataFrame(rows, "x string, y string")}).collect()
+    assert [tuple(r) for r in found] == [("t", 7, 5, 2)]
