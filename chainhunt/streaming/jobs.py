@@ -19,6 +19,7 @@ from chainhunt.functions import rules
 from chainhunt.functions.lookup import attribute
 from chainhunt.operators import alerts, chains, detectors
 from chainhunt.operators.analytics import metric_details
+from chainhunt.operators.quality import dedup_rows, row_hashes
 from chainhunt.sources import sinks, topics
 from chainhunt.streaming.runner import JobSettings, drop_control, start, start_foreach, with_control
 
@@ -240,8 +241,6 @@ def start_dedup(spark: SparkSession, web: DataFrame, settings: JobSettings) -> S
     """
     columns = web.columns
     known = "a bigint, b bigint, timestamp timestamp"
-    marked = [part for c in columns for part in (F.col(c), F.col(c).isNull())]  # a hash alone passes over nulls
-    hashes = [F.xxhash64(F.lit(i), *marked).alias(name) for i, name in enumerate("ab")]
     allowance = F.expr(f"INTERVAL {settings.watermark}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -253,7 +252,7 @@ def start_dedup(spark: SparkSession, web: DataFrame, settings: JobSettings) -> S
         batch = batch.persist()
         try:
             open_ = F.col("timestamp").isNotNull() & F.coalesce(F.col("timestamp") >= clock - allowance, F.lit(True))
-            fresh = batch.where(open_).select(*columns, *hashes).dropDuplicates(["a", "b"]).join(seen.select("a", "b"), ["a", "b"], "left_anti")
+            fresh = dedup_rows(batch.where(open_).select(*columns, *row_hashes(columns)), by=("a", "b")).join(seen.select("a", "b"), ["a", "b"], "left_anti")
             sinks.write_batch(fresh.select(*columns).unionByName(batch.where(~open_).select(*columns)), settings.sink(), batch_id)
             later = batch.select("timestamp").union(seen.select("timestamp")).agg(F.max("timestamp")).scalar()
             live = seen.union(fresh.select("a", "b", "timestamp")).where(F.col("timestamp") >= later - allowance)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from chainhunt.operators import alerts, chains, quality
 from chainhunt.plans import batch, ingest, live
+from chainhunt.sources import sinks
 from chainhunt.sources.tables import LogTables
 
 NOW_FREE_CHAIN = ["window_time", "hostname", "threat_actor", "risk_score", "exploit_count", "webshell_count",
@@ -128,3 +129,16 @@ def test_jobs_keep_rejects_and_count_late_rows(spark, tmp_path):
         assert sorted(r.msg_offset for r in spark.read.parquet(path).collect()) == [2, 5]
     for name in ("detections", "preview"):
         assert spark.read.parquet(instant.sink(name)).count() == 3
+
+
+def test_stream_dedup_merges_copies_after_the_shuffle(spark, tiny, monkeypatch):
+    plans, write = [], sinks.write_batch
+
+    def spy(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(sinks, "write_batch", spy)
+    live.stream_dedup_web_logs(spark, tiny)
+    shuffled = [part for p in plans for part in p.split("Exchange hashpartitioning(")[1:]]
+    assert shuffled and not any("Aggregate(key=[a#" in part or "Aggregate(key=[timestamp#" in part for part in shuffled)
